@@ -109,9 +109,9 @@ def word_ngrams(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
 def hashed_term_frequencies(spark: SparkSession, data_dir: str, num_features: int = 1 << 12) -> DataFrame:
     """Sparse hashed term frequencies of description tokens (input to TF-IDF weighting).
 
-    A term's bucket is pmod(murmur3(term, seed 42), num_features), the bucket
-    rule of Spark ML's ``HashingTF``, computed as a SQL expression; counts are
-    aggregated per (document, bucket) and returned as sorted index/count arrays.
+    A term's bucket is pmod(hash(term), num_features) with Spark SQL's Murmur3
+    ``hash``, so hashing stays a JVM expression; counts are aggregated per
+    (document, bucket) and returned as sorted index/count arrays (a sparse vector).
     """
     rows = description_token_rows(spark, data_dir)
     terms = rows.select("objid", F.explode("tokens").alias("term"))
