@@ -34,8 +34,9 @@ def _with_offsets(df: DataFrame, name: str) -> DataFrame:
 def file_order_index(df: DataFrame, name: str = "j") -> DataFrame:
     """Row numbers 0..n-1 in the order rows are stored in a file scan.
 
-    Apply it directly to a ``spark.read`` result: before any shuffle, Spark's
-    partitions follow the file's byte order, so this is the line order.
+    Apply it to a ``spark.read`` result, possibly filtered or projected but not
+    shuffled: before any shuffle Spark's partitions follow the file's byte
+    order, so this is the line order.
     """
     return _with_offsets(df, name)
 

@@ -69,10 +69,11 @@ def parse_ranking_lines(lines: DataFrame, line_col: str = "line", width: int | N
 
 
 def ranking_samples(spark, data_dir: str, width: int | None = 20) -> tuple[DataFrame, DataFrame]:
-    """Parsed ``ranking_lines`` of a data folder with ``j``, the 0-based file line number."""
+    """Parsed ``ranking_lines`` of a data folder with ``j``, the 0-based number of each parsed row
+    in file line order (skipped and rejected lines take no number)."""
     from ..session import read_table
-    lines = file_order_index(read_table(spark, data_dir, "ranking_lines"), "j")
-    return parse_ranking_lines(lines, width=width, keep=["j"])
+    rows, rejects = parse_ranking_lines(read_table(spark, data_dir, "ranking_lines"), width=width)
+    return file_order_index(rows, "j"), rejects
 
 
 def format_ranking_line(label, qid, features: list, rank=None) -> "F.Column":
