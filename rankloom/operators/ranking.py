@@ -273,3 +273,51 @@ def lambda_gradients(df: DataFrame, gains: dict[int, float] | None = None, sigma
            .withColumn("lambda", F.coalesce(F.col("_lam"), F.lit(0.0)) * F.coalesce(scale, F.lit(1.0)))
            .withColumn("weight", F.coalesce(F.col("_wt"), F.lit(0.0)) * F.coalesce(scale, F.lit(1.0))))
     return out.drop("_lam", "_wt", "_T", "_row")
+
+
+def _query_lambdas(sigma: float):
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        order = np.lexsort((pdf["j"].to_numpy(), -pdf["rank"].fillna(-1).to_numpy(), -pdf["score"].to_numpy()))
+        lab = pdf["label"].to_numpy(dtype=float)
+        s = pdf["score"].to_numpy(dtype=float)
+        n = len(pdf)
+        pos = np.empty(n, dtype=int)
+        pos[order] = np.arange(n)
+        gain = 2.0 ** lab - 1.0
+        disc = 1.0 / np.log(pos + 2.0)
+        idcg = float(np.sum(np.sort(gain)[::-1] / np.log(np.arange(n) + 2.0)))
+        inv = 1.0 / idcg if idcg > 0 else 0.0
+        hi = lab[:, None] > lab[None, :]
+        ds = s[:, None] - s[None, :]
+        p = 2.0 / (1.0 + np.exp(np.clip(2.0 * sigma * ds, -50.0, 50.0)))
+        delta = (gain[:, None] - gain[None, :]) * np.abs(disc[:, None] - disc[None, :]) * inv
+        pl = np.where(hi, p * delta, 0.0)
+        pw = np.where(hi, p * (2.0 - p) * delta, 0.0)
+        lam = pl.sum(axis=1) - pl.sum(axis=0)
+        wt = pw.sum(axis=1) + pw.sum(axis=0)
+        total = 2.0 * pl.sum()
+        if total > 0:
+            scale = 10.0 * np.log1p(total) / total
+            lam, wt = lam * scale, wt * scale
+        return pd.DataFrame({"j": pdf["j"].to_numpy(), "lambda": lam, "weight": wt})
+    return run
+
+
+def lambda_gradients_by_query(df: DataFrame, sizes: DataFrame, max_group: int = 2000, sigma: float = 1.0,
+                              qid: str = "qid") -> DataFrame:
+    """LambdaMART gradients (default gains and discount) returning (j, lambda, weight).
+
+    Queries of at most ``max_group`` rows are computed per query with NumPy in
+    one grouped task each (one shuffle); larger queries take the exact
+    distributed pair join of ``lambda_gradients``, so no oversized query is
+    held by a single task.  ``sizes`` is (qid, n) per query, computed once.
+    """
+    small = df.join(sizes.where(F.col("n") <= max_group).select(qid), qid, "left_semi")
+    big = df.join(sizes.where(F.col("n") > max_group).select(qid), qid, "left_semi")
+    per_q = small.select(qid, "j", "rank", "label", "score").groupBy(qid).applyInPandas(
+        _query_lambdas(sigma), "j long, lambda double, weight double")
+    exact = lambda_gradients(big, sigma=sigma, qid=qid).select("j", "lambda", "weight")
+    return per_q.unionByName(exact)

@@ -69,3 +69,14 @@ def test_binary_metrics_example(spark):
     df = spark.createDataFrame([(1, 0, 0.0), (1, 1, 5.0), (1, 2, 1.0)], "k long, pos int, clicks double")
     row = R.binary_ranking_metrics(df, "k", "pos", F.col("clicks") > 0).first()
     assert math.isclose(row.ndcg10, 0.693426, abs_tol=1e-6)
+
+
+def test_grouped_lambdas_equal_pair_join(spark, sf):
+    from pyspark.sql import functions as F2
+    rows = J._gradient_input(spark, sf)
+    sizes = rows.groupBy("qid").agg(F2.count(F2.lit(1)).alias("n"))
+    a = {r.j: (round(r["lambda"], 9), round(r.weight, 9)) for r in R.lambda_gradients(rows).collect()}
+    b = {r.j: (round(r["lambda"], 9), round(r.weight, 9)) for r in R.lambda_gradients_by_query(rows, sizes).collect()}
+    c = {r.j: (round(r["lambda"], 9), round(r.weight, 9))
+         for r in R.lambda_gradients_by_query(rows, sizes, max_group=10).collect()}
+    assert a == b == c
