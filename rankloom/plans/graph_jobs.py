@@ -68,6 +68,7 @@ def pagerank(edges: DataFrame, reset: float = RESET_PROBABILITY, tol: float = TO
             "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("c", F.lit(0.0))).alias("rank"))
         new = checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
         delta = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks.unpersist()
         ranks = new
         if delta is None or delta <= tol:
             break

@@ -80,9 +80,15 @@ def _gradient_input(spark, data_dir):
 
 
 def lambda_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-line LambdaMART gradients and weights for scores = feature 1."""
-    out = R.lambda_gradients(_gradient_input(spark, data_dir))
-    return out.select("qid", "rank", "label", "score", "lambda", "weight")
+    """Per-line LambdaMART gradients and weights for scores = feature 1.
+
+    Queries up to 2000 lines are computed per query in one grouped task each;
+    larger ones go through the distributed pair join.
+    """
+    rows = _gradient_input(spark, data_dir)
+    sizes = rows.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
+    grads = R.lambda_gradients_by_query(rows, sizes)
+    return rows.join(grads, "j").select("qid", "rank", "label", "score", "lambda", "weight")
 
 
 def risk_gradients(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataFrame:
