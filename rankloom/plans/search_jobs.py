@@ -157,6 +157,20 @@ def alias_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.coalesce(F.col("name"), F.lit(""))).alias("others"))
 
 
+def position_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through rate per display position over all logged responses (the position-bias table).
+
+    Hits are counted per 0-based position and clicked when the hit is the
+    logged clicked title; a partial aggregate per position runs before the
+    shuffle, so the shuffle carries one row per position per task.
+    """
+    hits, _ = parse_hits(read_table(spark, data_dir, "impression_logs"), keep=["clicked_objid"])
+    clicked = (F.col("objid") == F.col("clicked_objid")).cast("int")
+    per = hits.groupBy("pos").agg(F.count(F.lit(1)).alias("impressions"),
+                                  F.sum(F.coalesce(clicked, F.lit(0))).cast("long").alias("clicks"))
+    return per.select("pos", "impressions", "clicks", (F.col("clicks") / F.col("impressions")).alias("ctr"))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 # Normalised search keys and live title abbreviations.
@@ -292,3 +306,9 @@ WITH g AS (SELECT initials, list_sort(list_distinct(list(trim(objname)))) AS nam
 SELECT c.objid, c.initials, list_filter(g.names, lambda x: x <> trim(c.objname)) AS others
 FROM catalog c JOIN g ON g.initials = c.initials
 """
+
+POSITION_CLICK_RATES_SQL = IMPRESSION_HITS_SQL + """
+SELECT pos, count(*) AS impressions, CAST(sum(CASE WHEN objid = clicked_objid THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       sum(CASE WHEN objid = clicked_objid THEN 1 ELSE 0 END) / count(*) AS ctr
+FROM hits GROUP BY pos
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("dense_query_ids", J.DENSE_QUERY_IDS_SQL),
     ("search_key_frequencies", J.SEARCH_KEY_FREQUENCIES_SQL),
     ("alias_expansion", J.ALIAS_EXPANSION_SQL),
+    ("position_click_rates", J.POSITION_CLICK_RATES_SQL),
 ]
 
 
