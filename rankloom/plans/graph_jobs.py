@@ -81,7 +81,7 @@ def coview_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(edges).select(F.col("id").alias("objid"), "rank")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests
 
 COVIEW_EDGES_SQL = """
 WITH e AS (SELECT lag(item_id) OVER (PARTITION BY user_id ORDER BY rated_at, item_id) AS src, item_id AS dst FROM ratings),

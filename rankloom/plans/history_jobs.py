@@ -55,7 +55,7 @@ def history_partition_load(spark: SparkSession, data_dir: str, date: str = "2026
     return day.select("srcsearchkey", "agg", "score", packed_length(F.col("agg")).alias("n_tuples"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests
 
 HISTORY_MERGE_SQL = """
 WITH t AS (SELECT srcsearchkey, unnest(regexp_extract_all(coalesce(agg, ''), '\\(([^()]*)\\)', 1)) AS tup FROM search_history),

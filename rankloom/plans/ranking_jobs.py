@@ -132,7 +132,7 @@ def ranking_text_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return lines.select("qid", "doc_id", "line", "line_with_rank")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests
 
 # Click samples reduced to one row per (keyid, mediaid) and positioned by rank, then mediaid.
 REDUCED_CLICK_SAMPLES_SQL = """

@@ -171,7 +171,7 @@ def position_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select("pos", "impressions", "clicks", (F.col("clicks") / F.col("impressions")).alias("ctr"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests
 
 # Normalised search keys and live title abbreviations.
 SEARCH_KEYS_SQL = """

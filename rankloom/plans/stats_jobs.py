@@ -158,7 +158,7 @@ def category_day_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         "cat_a", "cat_b", F.when(~F.isnan("pearson"), F.col("pearson")).alias("pearson"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests
 
 CATEGORY_POSITION_CROSSTAB_SQL = """
 SELECT c.category_name, s.rank, count(*) AS n FROM search_samples s LEFT JOIN catalog c ON c.objid = s.mediaid

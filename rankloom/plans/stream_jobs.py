@@ -65,7 +65,7 @@ def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/topics/site-visits-encoded")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests
 
 MESSAGE_DECODE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM site_messages),

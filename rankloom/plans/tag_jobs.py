@@ -120,7 +120,7 @@ def tag_profile_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     return ranked.select("objid", "nb_rank", "other_id", "distance")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests
 
 TAG_UPDATE_BODIES_SQL = """
 WITH u AS (SELECT update_id, objid,

@@ -156,7 +156,7 @@ def label_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("objid", "category_name", "label_index", "decoded")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests
 
 HAN_TEXT_EXTRACTION_SQL = """
 SELECT objid, regexp_replace(description, '[^一-龥]', '', 'g') AS han_only,
