@@ -118,3 +118,13 @@ def test_tree_expression_matches_walk(spark):
     got = [(r.a, r.b) for r in df.select(ensemble_output([tree]).alias("a"),
                                           ensemble_output([tree], values="features").alias("b")).collect()]
     assert got == [(-0.5, -0.5), (1.0, 1.0), (1.5, 1.5)]
+
+
+def test_click_prediction_gbt(spark, sf, tmp_path):
+    out = str(tmp_path / "gbt")
+    df = M.click_prediction_gbt(spark, sf, out_dir=out).cache()
+    acc = df.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    pos = df.agg(F.avg("label")).first()[0]
+    assert _auc(df, "probability") >= 0.65
+    assert acc >= max(pos, 1 - pos) - 1e-12
+    assert spark.read.parquet(f"{out}/metrics").first().test_accuracy == acc
