@@ -306,18 +306,41 @@ def _query_lambdas(sigma: float):
     return run
 
 
+def _batched_lambdas(sigma: float, qid: str):
+    """Per-partition runner: rows arrive grouped by query (sorted), many queries per Arrow batch;
+    a query cut by a batch boundary is carried into the next batch."""
+    import pandas as pd
+    one = _query_lambdas(sigma)
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            last = pdf[qid].iloc[-1]
+            done, carry = pdf[pdf[qid] != last], pdf[pdf[qid] == last]
+            if len(done):
+                yield pd.concat([one(g) for _, g in done.groupby(qid, sort=False)], ignore_index=True)
+        if carry is not None and len(carry):
+            yield pd.concat([one(g) for _, g in carry.groupby(qid, sort=False)], ignore_index=True)
+    return run
+
+
 def lambda_gradients_by_query(df: DataFrame, sizes: DataFrame, max_group: int = 2000, sigma: float = 1.0,
                               qid: str = "qid") -> DataFrame:
     """LambdaMART gradients (default gains and discount) returning (j, lambda, weight).
 
-    Queries of at most ``max_group`` rows are computed per query with NumPy in
-    one grouped task each (one shuffle); larger queries take the exact
-    distributed pair join of ``lambda_gradients``, so no oversized query is
-    held by a single task.  ``sizes`` is (qid, n) per query, computed once.
+    Queries of at most ``max_group`` rows are hash-partitioned by query and
+    sorted, then computed with NumPy many queries per Arrow batch (one
+    shuffle); larger queries take the exact distributed pair join of
+    ``lambda_gradients``, so no oversized query is held by a single task.
+    ``sizes`` is (qid, n) per query, computed once.
     """
     small = df.join(sizes.where(F.col("n") <= max_group).select(qid), qid, "left_semi")
     big = df.join(sizes.where(F.col("n") > max_group).select(qid), qid, "left_semi")
-    per_q = small.select(qid, "j", "rank", "label", "score").groupBy(qid).applyInPandas(
-        _query_lambdas(sigma), "j long, lambda double, weight double")
+    per_q = (small.select(qid, "j", "rank", "label", "score").repartition(qid).sortWithinPartitions(qid, "j")
+             .mapInPandas(_batched_lambdas(sigma, qid), "j long, lambda double, weight double"))
     exact = lambda_gradients(big, sigma=sigma, qid=qid).select("j", "lambda", "weight")
     return per_q.unionByName(exact)

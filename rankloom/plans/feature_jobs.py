@@ -25,6 +25,8 @@ from .stats_jobs import AD_CATEGORIES, AD_NUMERICS
 ENCODER_TRAIN_BEFORE = "26032500"
 # Fixed splits of the play-count buckets.
 PLAY_SPLITS = [-math.inf, 2.0, 4.0, 6.0, 8.0, math.inf]
+# Quantile accuracy: relative rank error 1/2000, well inside the 0.01 bin-size tolerance.
+QUANTILE_ACCURACY = 2000
 
 
 def _arr(values, cast="double"):
@@ -233,7 +235,7 @@ def feature_bins(spark: SparkSession, data_dir: str, width: int = 20, n_bins: in
     rows, _ = ranking_samples(spark, data_dir, width)
     long = rows.select(F.posexplode("features").alias("d", "x"))
     qs = [k / n_bins for k in range(1, n_bins)]
-    th = long.groupBy("d").agg(F.percentile_approx("x", qs, 100000).alias("t"))
+    th = long.groupBy("d").agg(F.percentile_approx("x", qs, QUANTILE_ACCURACY).alias("t"))
     got = {r["d"]: sorted(set(r["t"])) for r in th.collect()}
     target = out_dir or run_dir(spark, "feature_bins")
     spark.createDataFrame([(d + 1, i, float(v)) for d, ts in got.items() for i, v in enumerate(ts)],

@@ -70,10 +70,20 @@ def parse_ranking_lines(lines: DataFrame, line_col: str = "line", width: int | N
 
 def ranking_samples(spark, data_dir: str, width: int | None = 20) -> tuple[DataFrame, DataFrame]:
     """Parsed ``ranking_lines`` of a data folder with ``j``, the 0-based number of each parsed row
-    in file line order (skipped and rejected lines take no number)."""
-    from ..session import read_table
+    in file line order (skipped and rejected lines take no number).
+
+    The parsed rows are materialised once as a checkpoint in the shared folder:
+    every ranking job runs several actions over them, and text parsing is the
+    costly part.  When the file arrives in fewer partitions than the cluster
+    has cores, the rows are spread out first (line numbers are already fixed).
+    """
+    from ..session import checkpoint, read_table
     rows, rejects = parse_ranking_lines(read_table(spark, data_dir, "ranking_lines"), width=width)
-    return file_order_index(rows, "j"), rejects
+    rows = file_order_index(rows, "j")
+    parallelism = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
+    return checkpoint(rows), rejects
 
 
 def format_ranking_line(label, qid, features: list, rank=None) -> "F.Column":
