@@ -128,28 +128,32 @@ def frequent_values(df: DataFrame, cols: list[str], support: float) -> DataFrame
 def correlation_table(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson, Spearman (average ranks for ties) and sample covariance of every ordered column pair.
 
-    Rows with a null in any column are dropped.  Pearson and Spearman come from
-    ``pyspark.ml.stat.Correlation`` (distributed; Spearman ranks by a sort);
-    covariances from one aggregate.  Constant columns give null correlations.
+    Rows with a null in any column are dropped.  Pearson, covariance and the
+    standard deviations come from one aggregate; Spearman from
+    ``pyspark.ml.stat.Correlation`` (distributed; it ranks each column by a
+    sort).  Constant columns give null correlations.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
-    clean = df.select(*[F.col(c).cast("double") for c in cols]).dropna()
+    clean = df.select(*[F.col(c).cast("double") for c in cols]).dropna().cache()
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    stats = clean.agg(*[F.stddev_samp(c).alias(f"sd_{i}") for i, c in enumerate(cols)],
+                      *[F.corr(cols[i], cols[j]).alias(f"p_{i}_{j}") for i, j in pairs],
+                      *[F.covar_samp(cols[i], cols[j]).alias(f"c_{i}_{j}") for i, j in pairs]).first()
     vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(clean).select("_v")
-    pear = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
     spear = Correlation.corr(vec, "_v", "spearman").first()[0].toArray()
-    cov = clean.agg(*[F.covar_samp(a, b).alias(f"{i}_{j}") for i, a in enumerate(cols)
-                      for j, b in enumerate(cols)]).first()
-    sd = clean.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first()
+    clean.unpersist()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            const = not sd[a] or not sd[b]
-            p = None if const or math.isnan(pear[i][j]) else float(pear[i][j])
-            s = None if const or math.isnan(spear[i][j]) else float(spear[i][j])
-            rows.append((a, b, p, s, cov[f"{i}_{j}"]))
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, "col_a string, col_b string, pearson double, spearman double, covariance double")
+            lo, hi = min(i, j), max(i, j)
+            const = not stats[f"sd_{i}"] or not stats[f"sd_{j}"]
+            p = stats[f"p_{lo}_{hi}"]
+            p = None if const or p is None or math.isnan(p) else float(p)
+            sp = None if const or math.isnan(spear[i][j]) else float(spear[i][j])
+            rows.append((a, b, p, sp, stats[f"c_{lo}_{hi}"]))
+    return df.sparkSession.createDataFrame(
+        rows, "col_a string, col_b string, pearson double, spearman double, covariance double")
 
 
 # ---------------------------------------------------------------- chi-square
