@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from ..session import checkpoint, read_table
 from . import chat, token_counts
 from .common import word_count
+from .decontamination import contamination
 from .mixing import mix_sources
+from .quality import quality_scores
+from .secrets import KINDS, find_secrets
 from .simhash import near_duplicates
 from .url_filter import judge_urls
+from .vector_search import nearest
 
 #: Sites and sections that the crawl takes or leaves; the longest rule that fits decides.
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -65,3 +69,42 @@ def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame
     """SimHash fingerprint of every document and the group of near copies that it belongs to."""
     found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of ten words from the benchmark's items."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the trusted ones."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    scored = quality_scores(read_table(spark, data_dir, "documents"), trusted, learn_from=fold != 0)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def counted(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [counted(kind) for kind in KINDS]
+    known = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
+    return found.select("doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"), counts[3])
