@@ -11,8 +11,9 @@ from ..session import checkpoint, read_table
 from . import chat, token_counts
 from .common import word_count
 from .decontamination import contamination
+from .katz import score_texts
 from .mixing import mix_sources
-from .quality import quality_scores
+from .quality import fit_quality, quality_score
 from .secrets import KINDS, find_secrets
 from .simhash import near_duplicates
 from .url_filter import judge_urls
@@ -89,7 +90,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the trusted ones."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     trusted = read_table(spark, data_dir, "labels").where("quality = 1")
-    scored = quality_scores(read_table(spark, data_dir, "documents"), trusted, learn_from=fold != 0)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = docs.withColumn("score", quality_score(F.col("text"), fit_quality(docs, trusted, fold != 0)))
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -108,3 +110,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
     return found.select("doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"),
                         listed("spans").alias("spans"), counts[3])
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint
+from .common import uniform
 
 _CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".,;:'\"-()", "!?")
 
@@ -112,24 +112,37 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
     return QualityModel(mean, scale, _descend(gradient, good.shape[1], steps, rate), prior)
 
 
-def quality_scores(docs: DataFrame, trusted: DataFrame, learn_from: Column | None = None, id_col: str = "doc_id",
-                   text_col: str = "text", sample: int = 20_000, prior: float | None = None) -> DataFrame:
-    """Score every whole text from 0 (bad) to 1 (good): (id, score), one row per row of ``docs``.
+def fit_quality(docs: DataFrame, trusted: DataFrame, learn_from: Column | str = "true", id_col: str = "doc_id",
+                text_col: str = "text", sample: int = 20_000, prior: float | None = None) -> QualityModel | None:
+    """Learn from texts whose ids are in ``trusted`` and from all texts, good or bad.
 
-    ``trusted`` has the ids of texts known to be good.  ``learn_from``, a condition on the
-    id, says which rows may be learned from.  The model is fitted on at most ``sample`` trusted and
-    ``sample`` unlabelled rows, picked by a hash of their id, so reruns agree.
+    ``learn_from``, a condition on the id, says which rows may be learned from.  Of each kind about
+    ``sample`` rows are picked by a hash of their id, so reruns agree; their features are all that
+    reaches the driver.  Without any trusted text there is no model.
+    """
+
+    def pick(rows: DataFrame, seed: int) -> DataFrame:
+        share = sample / max(rows.count(), 1)
+        return rows.where(uniform(F.col(id_col), F.lit(seed)) < share)
+
+    learn_from = F.expr(learn_from) if isinstance(learn_from, str) else learn_from
+    ids = F.broadcast(pick(trusted.where(learn_from).select(id_col).distinct(), 5))  # about ``sample`` ids
+    pool = docs.where(learn_from).select(id_col, text_col)
+    picked = [rows.select(features(F.col(text_col)).alias("f")).toPandas()["f"]
+              for rows in (pool.join(ids, id_col, "left_semi"), pick(pool, 6))]
+    return fit(*map(np.stack, picked), prior=prior) if all(map(len, picked)) else None
+
+
+def quality_score(text: Column, model: QualityModel | None) -> Column:
+    """Score whole texts from 0 (bad) to 1 (good).
 
-    Null texts are scored as empty ones.  Without any trusted text every score is 0.5.
+    Null texts are scored as empty ones.  Without a model every score is 0.5.
     """
-    table = checkpoint(docs.select(id_col, features(F.col(text_col)).alias("features")))
-    pool = table if learn_from is None else table.where(learn_from)
-    picked = [rows.orderBy(F.xxhash64(id_col, F.lit(5)), id_col).limit(sample).select("features").toPandas()["features"]
-              for rows in (pool.join(trusted.select(id_col).distinct(), id_col, "left_semi"), pool)]
-    model = fit(*map(np.stack, picked), prior=prior) if all(map(len, picked)) else None
 
     @F.pandas_udf("double")
-    def score(rows: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.stack(rows)) if model and len(rows) else np.full(len(rows), 0.5))
+    def score(texts: pd.Series) -> pd.Series:
+        if model is None or not len(texts):
+            return pd.Series(np.full(len(texts), 0.5))
+        return pd.Series(model.score(np.stack([text_features(t) for t in texts])))
 
-    return table.select(id_col, score("features").alias("score"))
+    return score(text)

@@ -35,6 +35,7 @@ _VALUES = [{c: i for i, c in enumerate(symbols)} for symbols in ENCODINGS]
 #: How often two letters of ordinary text agree, in European languages, and three.
 _TEXT_PAIRS, _TEXT_TRIPLES = 0.065, 0.0055
 _LONGEST = 256  # longer strings count as this long in the discovery rates
+_CLASS = 1000  # an encoding and a length as one number: encoding * _CLASS + length
 
 
 def _tail(z: float) -> float:
@@ -106,6 +107,14 @@ def scan(text: Column) -> Column:
     return of(text)
 
 
+def safe_classes(scanned: DataFrame, level: float, false_share: float) -> list[int]:
+    """Encodings and lengths at which at most ``false_share`` of what passes is expected to be ordinary text."""
+    classes = (scanned.select(F.explode("others").alias("o")).groupBy("o.encoding", "o.length")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("o.p") >= level).alias("passed")).collect())
+    return [c["encoding"] * _CLASS + c["length"] for c in classes if c["passed"]
+            and c["n"] * text_passes(c["length"], len(ENCODINGS[c["encoding"]]), level) <= false_share * c["passed"]]
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", level: float = 0.01,
                  false_share: float = 0.05) -> DataFrame:
     """Secrets of every whole text: (id, spans), one row per row of ``docs``.
@@ -119,13 +128,40 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Null and empty texts have no spans.
     """
     found = checkpoint(docs.select(id_col, scan(F.col(text_col)).alias("s")).select(id_col, "s.*"))
-    classes = (found.select(F.explode("others").alias("o")).groupBy("o.encoding", "o.length")
-               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("o.p") >= level).alias("passed")).collect())
-    safe = [F.lit(c["encoding"] * 1000 + c["length"]) for c in classes if c["passed"]
-            and c["n"] * text_passes(c["length"], len(ENCODINGS[c["encoding"]]), level) <= false_share * c["passed"]]
+    safe = F.array(*map(F.lit, safe_classes(found, level, false_share))).cast("array<int>")
     random = F.filter("others", lambda o: (o["p"] >= level) & F.array_contains(
-        F.array(*safe).cast("array<int>"), (o["encoding"] * 1000 + o["length"]).cast("int")))
-    spans = F.concat("known", F.transform(random, lambda o: F.struct(
-        o["start"].alias("start"), o["end"].alias("end"), F.lit(KINDS.index("random")).alias("kind"))))
-    return found.select(id_col, F.array_sort(F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))).alias("spans"))
+        safe, (o["encoding"] * _CLASS + o["length"]).cast("int")))
+
+    def span(s: Column, kind: Column) -> Column:
+        return F.struct(s["start"].alias("start"), kind.alias("kind"), s["end"].alias("end"))
+
+    spans = F.concat(F.transform("known", lambda s: span(s, s["kind"])),
+                     F.transform(random, lambda s: span(s, F.lit(KINDS.index("random")))))
+    return found.select(id_col, F.array_sort(spans).alias("spans"))
+
+
+def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]", level: float = 0.01,
+                 false_share: float = 0.05) -> DataFrame:
+    """Put ``mask`` in the place of every secret that ``find_secrets`` reports; all else stays.
+
+    Texts are scanned twice, first to learn which classes of strings are safe, so that no text is moved.
+    """
+    scanned = docs.select(scan(F.col(text_col)).alias("s")).select("s.others")
+    safe = set(safe_classes(scanned, level, false_share))
+
+    def masked(text: str) -> str:
+        spans = known_forms(text)
+        spans += [(start, end, 0) for start, end, encoding, length, p in candidates(text, spans)
+                  if p >= level and encoding * _CLASS + length in safe]
+        out, at = [], 0
+        for start, end, _ in sorted(spans):
+            if start >= at:
+                out += [text[at:start], mask]
+            at = max(at, end)
+        return "".join(out) + text[at:]
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series) -> pd.Series:
+        return texts.map(masked, na_action="ignore")
+
+    return docs.withColumn(text_col, clean(F.col(text_col)))
