@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from itertools import pairwise
+from operator import ne
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,37 +23,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ---------------------------------------------------------------- n-gram similarity
 
-PAD = "\n"
+def _marked_ngrams(word: str, n: int) -> list[tuple[str, ...]]:
+    """The n-gram ending at each letter; before the word stand copies of its first letter, marked as such."""
+    letters = [f"^{word[:1]}"] * (n - 1) + list(word)
+    return [tuple(letters[i:i + n]) for i in range(len(word))]
 
 
 def ngram_similarity_value(source: str | None, target: str | None, n: int = 2) -> float | None:
-    """Kondrak's n-gram similarity in [0, 1] (edit distance over padded n-grams, normalised by length)."""
+    """Kondrak's n-gram similarity in [0, 1]: one minus the n-gram edit distance over the longer length.
+
+    Replacing an n-gram costs the share of its letters that differ; a null gives null.
+    """
     if source is None or target is None:
         return None
-    sl, tl = len(source), len(target)
-    if sl == 0 or tl == 0:
-        return 1.0 if sl == tl else 0.0
-    if sl < n or tl < n:
-        same = sum(1 for a, b in zip(source, target) if a == b)
-        return same / max(sl, tl)
-    sa = PAD * (n - 1) + source
-    prev = [float(i) for i in range(sl + 1)]
-    for j in range(1, tl + 1):
-        if j < n:
-            gram = PAD * (n - j) + target[:j]
-        else:
-            gram = target[j - n:j]
-        cur = [float(j)] + [0.0] * sl
-        for i in range(1, sl + 1):
-            cost, tn = 0, n
-            for k in range(n):
-                if sa[i - 1 + k] != gram[k]:
-                    cost += 1
-                elif sa[i - 1 + k] == PAD:
-                    tn -= 1
-            cur[i] = min(cur[i - 1] + 1, prev[i] + 1, prev[i - 1] + cost / tn)
-        prev = cur
-    return 1.0 - prev[sl] / max(sl, tl)
+    if not source and not target:
+        return 1.0
+    across = _marked_ngrams(target, n)
+    distances = list(range(len(across) + 1))
+    for gram in _marked_ngrams(source, n):
+        row = [distances[0] + 1]
+        for other, (corner, above) in zip(across, pairwise(distances)):
+            differing = sum(map(ne, gram, other)) / n
+            row.append(min(corner + differing, above + 1, row[-1] + 1))
+        distances = row
+    return 1.0 - distances[-1] / max(len(source), len(target))
 
 
 def ngram_similarity(a: Column, b: Column, n: int = 2) -> Column:

@@ -31,13 +31,14 @@ def decoded_messages(spark: SparkSession, data_dir: str, out: str | None = None)
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded site-visit messages, each (kpartition, koffset) once; malformed ones quarantined."""
     out = decoded_messages(spark, data_dir)
-    return spark.read.schema(M.DECODED_SCHEMA).parquet(f"{out}/decoded")
+    return M.decoded_table(spark, out)
 
 
 def _windows(spark, data_dir, name, size, slide=None):
     out = decoded_messages(spark, data_dir)
-    M.run_window_counts(spark, f"{out}/decoded", out, f"{out}/_checkpoints/{name}", size, slide)
-    return M.latest_per_key(spark.read.parquet(f"{out}/counts"), ["window_start", "site"])
+    M.close_stream(spark, out)
+    M.run_window_counts(spark, f"{out}/{{decoded,heartbeat}}/batch=*", out, f"{out}/_checkpoints/{name}", size, slide)
+    return spark.read.parquet(f"{out}/counts").drop("batch")
 
 
 def site_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def ip_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded visits encoded back into keyed 'epoch_ms,seq,site,ip' messages and published."""
     out = decoded_messages(spark, data_dir)
-    msgs = M.encode_messages(spark.read.schema(M.DECODED_SCHEMA).parquet(f"{out}/decoded"))
+    msgs = M.encode_messages(M.decoded_table(spark, out))
     M.publish(msgs, "site-visits-encoded", out=f"{out}/topics")
     return spark.read.parquet(f"{out}/topics/site-visits-encoded")
 

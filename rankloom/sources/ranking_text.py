@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.relational import file_order_index
+from ..operators.relational import file_block, file_order_index
 
 
 def parse_ranking_lines(lines: DataFrame, line_col: str = "line", width: int | None = None,
-                        keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                        keep: list[str] | None = None, least_width: int = 0) -> tuple[DataFrame, DataFrame]:
     """Parse ranking text lines; returns ``(rows, rejects)``.
 
     Blank lines and lines starting with '#' are skipped.  A later ' #' starts a
@@ -22,7 +22,8 @@ def parse_ranking_lines(lines: DataFrame, line_col: str = "line", width: int | N
     into the integer label, ``qid:Q``, an optional ``rank:R`` and ``i:v`` pairs;
     a pair that does not parse is skipped and counted in ``bad_pairs``; the
     first valid pair of a repeated index wins.  ``features`` is a dense array of
-    ``width`` doubles (absent = 0); by default the width is the largest index seen.
+    ``width`` doubles (absent = 0); by default the width is the largest index seen,
+    and ``least_width`` at least.
     Lines whose label or qid does not parse go to ``rejects`` with the raw text.
     """
     keep = keep or []
@@ -58,6 +59,7 @@ def parse_ranking_lines(lines: DataFrame, line_col: str = "line", width: int | N
     rejects = parsed.where(F.col("label").isNull() | F.col("qid").isNull()).select(*keep, F.col("_raw").alias("line"))
     if width is None:
         width = good.select(F.max(F.aggregate("_ok", F.lit(0), lambda a, x: F.greatest(a, x["i"])))).first()[0] or 0
+        width = max(width, least_width)
     feats = F.transform(
         F.sequence(F.lit(1), F.lit(max(width, 1))),
         lambda k: F.coalesce(F.get(F.filter("_ok", lambda x: x["i"] == k), 0)["v"], F.lit(0.0)),
@@ -68,18 +70,21 @@ def parse_ranking_lines(lines: DataFrame, line_col: str = "line", width: int | N
     return rows, rejects
 
 
-def ranking_samples(spark, data_dir: str, width: int | None = 20) -> tuple[DataFrame, DataFrame]:
+def ranking_samples(spark, data_dir: str, width: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Parsed ``ranking_lines`` of a data folder with ``j``, the 0-based number of each parsed row
     in file line order (skipped and rejected lines take no number).
 
+    Samples have 20 features, or as many as the largest index in the lines.
+
     The parsed rows are materialised once as a checkpoint in the shared folder:
     every ranking job runs several actions over them, and text parsing is the
     costly part.  When the file arrives in fewer partitions than the cluster
     has cores, the rows are spread out first (line numbers are already fixed).
     """
     from ..session import checkpoint, read_table
-    rows, rejects = parse_ranking_lines(read_table(spark, data_dir, "ranking_lines"), width=width)
-    rows = file_order_index(rows, "j")
+    lines = read_table(spark, data_dir, "ranking_lines").select("line", file_block().alias("_at"))
+    rows, rejects = parse_ranking_lines(lines, width=width, keep=["_at"], least_width=20)
+    rows, rejects = file_order_index(rows, "_at", "j"), rejects.drop("_at")
     parallelism = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < parallelism:
         rows = rows.repartition(parallelism)

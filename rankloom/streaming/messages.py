@@ -2,11 +2,9 @@
 
 Messages arrive as (topic, kpartition, koffset, msg_key, value, arrival_ts) with
 value 'epoch_ms,seq,site,ip'.  Every job is a Structured Streaming query with a
-checkpoint, so a restart resumes from the last committed batch.  The decode
-stream writes Parquet file sinks (exactly-once through their commit log);
-update-mode aggregates write each micro-batch into its own folder, overwritten
-if the batch is replayed, and are read back by taking, per key, the row of the
-latest batch.
+checkpoint, so a restart resumes from the last committed batch.  Every query
+writes each micro-batch into its own folder, overwritten if the batch is
+replayed.  Running counts are read back by taking, per key, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -18,15 +16,17 @@ from pyspark.sql import functions as F
 BAD_NUMBER = -1000
 # Lateness allowance of the event-time windows.
 LATENESS = "3 hours"
-# How long a redelivered copy may trail the original (arrival time), bounding de-duplication state.
-REDELIVERY_WINDOW = "1 day"
 
 MESSAGE_SCHEMA = "topic string, kpartition int, koffset bigint, msg_key string, value string, arrival_ts timestamp"
 
 
-def message_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """A streaming DataFrame over Parquet message files (a folder, a glob or one file)."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(path)
+def message_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A streaming DataFrame over Parquet message files (a folder or a glob).
+
+    A batch takes all files that have arrived, or ``max_files`` of them.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
 def decode_messages(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,10 +53,21 @@ def decode_messages(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded, rejects
 
 
-def deduplicate(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies (same kpartition and koffset) with bounded state."""
-    return (stream.withWatermark("arrival_ts", REDELIVERY_WINDOW)
-            .dropDuplicatesWithinWatermark(["kpartition", "koffset"]))
+def unseen(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """One copy of each message of a batch that no earlier batch has written to ``out``.
+
+    A message is known by kpartition and koffset.  Earlier ones are looked up in the written
+    tables, within the batch's range of offsets, so a copy may come at any time and no message is too late.
+    """
+    first = batch.dropDuplicates(["kpartition", "koffset"])
+    if batch_id == 0:
+        return first
+    low, high = batch.agg(F.min("koffset"), F.max("koffset")).first()
+    for name in ("decoded", "rejects"):
+        written = batch.sparkSession.read.schema("kpartition int, koffset bigint, batch bigint").parquet(f"{out}/{name}")
+        earlier = written.where((F.col("batch") < batch_id) & F.col("koffset").between(low, high))
+        first = first.join(earlier, ["kpartition", "koffset"], "left_anti")
+    return first
 
 
 DECODED_SCHEMA = ("kpartition int, koffset bigint, msg_key string, event_ms bigint, seq bigint, site string, "
@@ -69,27 +80,31 @@ def _batch_writer(out: str, name: str):
     return write
 
 
-def run_decode(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+def run_decode(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Stream messages from ``source`` into decoded and rejects tables under ``out``.
 
-    Two queries share the source, each with its own checkpoint and a Parquet
-    file sink, whose commit log makes the output exactly-once across restarts.
+    Both tables are written from the same batch.  Files may arrive in any order of time.
     """
-    decoded, rejects = decode_messages(deduplicate(message_stream(spark, source)))
-    for name, df in (("decoded", decoded), ("rejects", rejects)):
-        q = (df.writeStream.format("parquet").option("path", f"{out}/{name}")
-             .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
-        q.awaitTermination()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        decoded, rejects = decode_messages(unseen(batch, out, batch_id))
+        _batch_writer(out, "decoded")(decoded, batch_id)
+        _batch_writer(out, "rejects")(rejects.select(*batch.columns), batch_id)
+        batch.unpersist()
+
+    q = (message_stream(spark, source, max_files).writeStream.foreachBatch(write)
+         .option("checkpointLocation", f"{checkpoint}/decode").trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
-def decoded_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The decoded table as a stream (its file-sink log makes the read exactly-once)."""
-    return spark.readStream.schema(DECODED_SCHEMA).parquet(path)
+def decoded_table(spark: SparkSession, out: str) -> DataFrame:
+    """All decoded messages under ``out``."""
+    return spark.read.schema(DECODED_SCHEMA).parquet(f"{out}/decoded").drop("batch")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
+def decoded_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The decoded tables at ``path``, a folder or a glob, as a stream."""
+    return spark.readStream.schema(DECODED_SCHEMA).parquet(path)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -98,21 +113,30 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
 
 
+def close_stream(spark: SparkSession, out: str) -> None:
+    """End a bounded replay with a heartbeat: a row with nothing but a time, later than any window still open.
+
+    It lies beside the decoded table and is written after it, so it is read last.
+    """
+    last = decoded_table(spark, out).agg((F.max("event_ts") + F.expr("INTERVAL 1 DAY")).alias("event_ts"))
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) if f.name != "event_ts" else F.col("event_ts")
+             for f in decoded_table(spark, out).schema]
+    last.select(*empty).write.mode("overwrite").parquet(f"{out}/heartbeat/batch=0")
+
+
 def run_window_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                       size: str, slide: str | None = None) -> None:
     """Event-time window counts per site over the decoded stream at ``source``.
 
-    Windows past the watermark are final and their state is dropped.
-
-    Update mode emits each changed window's full count, so the latest emitted
-    row of a window is its count; the 3-hour watermark bounds the state.
+    A window is written once, when the stream's event time has passed its end by the
+    lateness allowance; then its state is dropped.
     """
-    decoded = decoded_stream(spark, source)
-    timed = decoded.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", LATENESS)
+    timed = decoded_stream(spark, source).where(F.col("event_ts").isNotNull()).withWatermark("event_ts", LATENESS)
     win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
-    counts = timed.groupBy(win.alias("w"), "site").agg(F.count(F.lit(1)).alias("n")).select(
+    # A heartbeat has no offset.  Its window is dropped after counting: a filter on its columns would hide it from the watermark.
+    counts = timed.groupBy(win.alias("w"), "site").agg(F.count("koffset").alias("n")).where("n > 0").select(
         F.col("w.start").alias("window_start"), "site", "n")
-    q = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out, "counts"))
+    q = (counts.writeStream.outputMode("append").foreachBatch(_batch_writer(out, "counts"))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 

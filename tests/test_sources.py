@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import struct
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from rankloom.sources.ranking_text import ranking_samples
 from rankloom.sources.training_files import read_idx, read_sample_major
 
 
@@ -42,3 +45,17 @@ def test_sample_major(spark, tmp_path):
     assert sorted((r.id, r.bins, r["values"]) for r in rows.collect()) == [
         (0, [0, 1], [0.1, 2.0]), (1, [2, 0], [0.3, 1.0])]
     assert sorted(r.line_no for r in rejects.collect()) == [2, 3, 4]
+
+
+def test_ranking_samples_keep_wide_features_and_file_order(spark, tmp_path):
+    # Lines made up for the test, in files of unequal size: Spark reads the large one first.
+    files = [[f"1 qid:{i} rank:1 1:{i} 25:7" for i in range(3)], [f"0 qid:{i} rank:1 1:{i}" for i in range(3, 2000)],
+             [f"2 qid:{i} rank:1 1:{i}" for i in range(2000, 2010)]]
+    for n, lines in enumerate(files):
+        folder = tmp_path / "ranking_lines.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"line": lines}), folder / f"part-{n}.parquet")
+    rows, _ = ranking_samples(spark, str(tmp_path))
+    found = rows.orderBy("j").select("j", "qid", "features").collect()
+    assert [(r.j, r.qid) for r in found] == [(i, i) for i in range(2010)]
+    assert len(found[0].features) == 25 and found[0].features[24] == 7

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from rankloom.plans import stream_jobs as J
 from rankloom.streaming import messages as M
@@ -43,3 +45,16 @@ def test_decode_rules(spark):
     got = sorted((r.koffset, r.event_ms, r.site, r.event_ts is None) for r in ok.collect())
     assert got == [(1, 1000, "site.a", False), (2, -1000, "b", True), (3, 3000, "site.c", False)]
     assert sorted(r.koffset for r in bad.collect()) == [4, 5]
+
+
+def test_no_message_is_lost_whatever_the_order_of_files(spark, sf, tmp_path):
+    table = spark.read.parquet(f"{sf}/site_messages.parquet")
+    parts = table.withColumn("part", F.ntile(5).over(Window.orderBy(F.col("arrival_ts").desc())))
+    for part in range(1, 6):  # the latest messages arrive in the first file
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(str(tmp_path / f"in/file={part}"))
+    out = str(tmp_path / "out")
+    M.run_decode(spark, str(tmp_path / "in"), out, f"{out}/_checkpoints", max_files=2)
+    assert_matches_sql(M.decoded_table(spark, out), J.MESSAGE_DECODE_SQL, sf)
+    M.close_stream(spark, out)
+    M.run_window_counts(spark, f"{out}/{{decoded,heartbeat}}/batch=*", out, f"{out}/_checkpoints/w", "1 minute")
+    assert_matches_sql(spark.read.parquet(f"{out}/counts").drop("batch"), J.SITE_WINDOW_COUNTS_SQL, sf)
