@@ -61,17 +61,15 @@ def one_pass_targets(df: DataFrame, qid: str = "qid", pos: str = "pos", grade: s
     base = df.withColumn("_d", d).withColumn("_g", g).withColumn("_gd", F.col("_g") * F.col("_d"))
     grp = Window.partitionBy(qid)
     before = grp.orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
-    after = grp.orderBy(pos).rowsBetween(1, Window.unboundedFollowing)
 
-    def s(c, w):
-        return F.coalesce(F.sum(c).over(w), F.lit(0.0))
+    def below(c):
+        return F.coalesce(F.sum(c).over(before), F.lit(0.0))
 
+    # What comes after a row is the group's total without the running sum, so no frame is summed anew for each row.
+    parts = {"n": F.lit(1.0), "d": F.col("_d"), "g": F.col("_g"), "gd": F.col("_gd")}
     with_sums = base.select(
-        "*",
-        s(F.lit(1.0), after).alias("_na"), s("_d", after).alias("_da"),
-        s("_g", after).alias("_ga"), s("_gd", after).alias("_gda"),
-        s(F.lit(1.0), before).alias("_nb"), s("_d", before).alias("_db"),
-        s("_g", before).alias("_gb"), s("_gd", before).alias("_gdb"),
+        "*", *[below(c).alias(f"_{name}b") for name, c in parts.items()],
+        *[(F.sum(c).over(grp) - below(c) - c).alias(f"_{name}a") for name, c in parts.items()],
         F.sum(F.col(grade)).over(grp).alias("_S"),
     )
     a = (F.col("_g") * F.col("_d") * F.col("_na") - F.col("_g") * F.col("_da")

@@ -332,7 +332,7 @@ def libsvm_lines(rows: DataFrame) -> DataFrame:
 
 def parse_libsvm(lines: DataFrame, width: int) -> DataFrame:
     toks = F.split(F.trim(F.col("value")), " +")
-    pairs = F.transform(F.slice(toks, 2, 1 << 20), lambda p: F.struct(
+    pairs = F.transform(F.slice(toks, F.lit(2), F.size(toks)), lambda p: F.struct(
         F.substring_index(p, ":", 1).cast("int").alias("i"), F.substring_index(p, ":", -1).cast("double").alias("v")))
     dense = F.transform(F.sequence(F.lit(1), F.lit(width)),
                         lambda k: F.coalesce(F.get(F.filter(pairs, lambda s: s["i"] == k), 0)["v"], F.lit(0.0)))
@@ -345,9 +345,10 @@ def parse_labelled(lines: DataFrame) -> DataFrame:
                         F.transform(F.split(F.get(parts, 1), " "), lambda v: v.cast("double")).alias("features"))
 
 
-def libsvm_roundtrip(spark: SparkSession, data_dir: str, width: int = 20, out_dir: str | None = None) -> DataFrame:
+def libsvm_roundtrip(spark: SparkSession, data_dir: str, width: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Write ranking samples as LIBSVM and as 'label,f1 f2 ...' text, then read both back by line."""
     rows, _ = ranking_samples(spark, data_dir, width)
+    width = width or rows.agg(F.max(F.size("features"))).first()[0] or 1
     lines = libsvm_lines(rows)
     target = out_dir or run_dir(spark, "libsvm_roundtrip")
     write_ordered_text(lines, "j", "libsvm", f"{target}/libsvm")

@@ -103,5 +103,5 @@ def format_ranking_line(label, qid, features: list, rank=None) -> "F.Column":
         parts.append(F.concat(F.lit("rank:"), rank.cast("string")))
     for i, c in enumerate(features, start=1):
         col = F.col(c) if isinstance(c, str) else c
-        parts.append(F.concat(F.lit(f"{i}:"), F.coalesce(col.cast("double"), F.lit(0.0)).cast("string")))
+        parts.append(F.concat(F.lit(f"{i}:"), F.coalesce(col.cast("double").cast("string"), F.lit("0"))))
     return F.concat_ws(" ", *parts)
