@@ -83,7 +83,11 @@ def ranking_samples(spark, data_dir: str, width: int | None = None) -> tuple[Dat
     """
     from ..session import checkpoint, read_table
     lines = read_table(spark, data_dir, "ranking_lines").select("line", file_block().alias("_at"))
-    rows, rejects = parse_ranking_lines(lines, width=width, keep=["_at"], least_width=20)
+    if width is None:  # looking for the widest line needs no order, so all cores share it
+        spread = parse_ranking_lines(lines.select("line").repartition(spark.sparkContext.defaultParallelism), least_width=20)[0]
+        first = spread.select(F.size("features")).first()
+        width = first[0] if first else 20
+    rows, rejects = parse_ranking_lines(lines, width=width, keep=["_at"])
     rows, rejects = file_order_index(rows, "_at", "j"), rejects.drop("_at")
     parallelism = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < parallelism:
