@@ -82,7 +82,7 @@ def ngrams(tokens, n: int = 2) -> Column:
 
 def normalize_key(text) -> Column:
     """Search-key normal form: trimmed and upper-cased (case and padding do not matter)."""
-    return F.upper(F.trim(_col(text)))
+    return F.upper(F.regexp_replace(_col(text), r"^\s+|\s+$", ""))
 
 
 def whitespace_terms(text) -> Column:

@@ -1,7 +1,8 @@
-"""Lexicon-driven text jobs: n-gram similarity, initials, dictionary segmentation, token normalisation."""
+"""Lexicon-driven text jobs: n-gram similarity, initials, segmentation, title-match grades, token normalisation."""
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from itertools import pairwise
@@ -9,11 +10,11 @@ from operator import ne
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.text import HAN_RANGE, normalize_key
+from ..functions.grades import blended_grade
+from ..functions.text import HAN_RANGE, keep_han, normalize_key
 from ..operators import ranking as R
 from ..session import read_table
 from .text_jobs import description_token_rows
@@ -73,110 +74,102 @@ def ngram_title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- initials
 
-def learn_initials(catalog: DataFrame) -> DataFrame:
-    """Character -> initial mapping learned from titles and their abbreviation field.
+def initials(text: Column, syllables: DataFrame) -> Column:
+    """The text with each known character replaced by the upper-case first letter of its syllable.
 
-    The i-th Han character of a title is aligned with the i-th letter of its
-    abbreviation (digits and Latin words are not abbreviated); titles whose Han
-    count differs from the abbreviation length are skipped.  Each character
-    takes its most frequent initial (ties: alphabetical).
+    Other characters stay as they are.  The table has one row per written character, so its size is bounded by
+    the script.
     """
-    han = F.regexp_extract_all(F.col("objname"), F.lit(f"[{HAN_RANGE}]"), 0)
-    letters = F.split(F.col("initials"), "")
-    aligned = catalog.select(han.alias("h"), letters.alias("l")).where(F.size("h") == F.size("l"))
-    pairs = aligned.select(F.explode(F.arrays_zip("h", "l")).alias("p")).select(
-        F.col("p.h").alias("ch"), F.col("p.l").alias("initial"))
-    counts = pairs.groupBy("ch", "initial").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("ch").orderBy(F.col("n").desc(), "initial")
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("ch", "initial")
+    known = syllables.where("length(ch) = 1 AND syllable <> ''").groupBy("ch").agg(F.min("syllable").alias("s")).collect()
+    return F.translate(text, "".join(r["ch"] for r in known), "".join(r["s"][0].upper() for r in known))
 
 
-def derive_initials(titles: DataFrame, mapping: DataFrame, text: str = "objname") -> DataFrame:
-    """Upper-case initials of each title's Han characters; characters outside the mapping stay unchanged.
+def pinyin_initials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's initials, and whether those of its Han characters equal the search index's field."""
+    syllables = read_table(spark, data_dir, "han_syllables")
+    titles = read_table(spark, data_dir, "catalog")
+    return titles.select("objid", "objname", initials(F.col("objname"), syllables).alias("derived_initials"),
+                         (initials(keep_han("objname"), syllables) == F.col("initials")).alias("matches_index"))
 
-    Characters are exploded with their position, joined to the mapping (a
-    table bounded by the character set) and re-assembled per title.
-    """
-    chars = titles.select("objid", F.posexplode(F.regexp_extract_all(F.col(text), F.lit(f"[{HAN_RANGE}]"), 0))
-                          .alias("i", "ch"))
-    mapped = chars.join(mapping, "ch", "left").select("objid", "i", F.coalesce("initial", "ch").alias("c"))
-    joined = mapped.groupBy("objid").agg(F.array_sort(F.collect_list(F.struct("i", "c"))).alias("s"))
-    return joined.select("objid", F.upper(F.array_join(F.transform("s", lambda x: x["c"]), "")).alias("derived"))
 
+# ---------------------------------------------------------------- dictionary segmentation
 
-def pinyin_initials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title's derived initials (mapping learned from the catalog) and whether they equal the index field."""
-    cat = read_table(spark, data_dir, "catalog")
-    derived = derive_initials(cat, learn_initials(cat))
-    out = cat.select("objid", "objname", "initials").join(derived, "objid", "left")
-    return out.select("objid", "objname", F.coalesce("derived", F.lit("")).alias("derived_initials"),
-                      (F.coalesce("derived", F.lit("")) == F.col("initials")).alias("matches_index"))
+_RUNS = re.compile(f"[{HAN_RANGE}]+|[A-Za-z0-9]+")
 
 
-# ---------------------------------------------------------------- dictionary segmentation
+def cut_words(text: str | None, lexicon: dict[str, tuple[int, str | None]], longest: int) -> list[str]:
+    """Words of a text from left to right; Latin runs are words, in lower case.
 
-def catalog_lexicon(catalog: DataFrame) -> DataFrame:
-    """User words from the catalog: distinct Han tags and weighted-tag names (a catalog-bounded table)."""
-    tags = catalog.select(F.explode("taga").alias("word"))
-    named = catalog.select(F.explode("tag_score.name").alias("word"))
-    words = tags.unionByName(named).select(F.trim("word").alias("word"))
-    return words.where(F.col("word").rlike(f"^[{HAN_RANGE}]{{2,}}$")).distinct()
-
-
-def _segment_text(text: str | None, words: set, max_len: int) -> list[str]:
-    if text is None:
-        return []
-    out, i, n = [], 0, len(text)
-    while i < n:
-        ch = text[i]
-        if "一" <= ch <= "龥":
-            for ln in range(min(max_len, n - i), 0, -1):
-                piece = text[i:i + ln]
-                if ln == 1 or piece in words:
-                    out.append(piece)
-                    i += ln
-                    break
-        elif ch.isascii() and ch.isalnum():
-            j = i
-            while j < n and text[j].isascii() and text[j].isalnum():
-                j += 1
-            out.append(text[i:j].lower())
-            i = j
-        else:
-            i += 1
-    return out
-
-
-def segment(df: DataFrame, text: str, lexicon: DataFrame, max_words: int = 5_000_000) -> DataFrame:
-    """Forward maximum matching of Han runs against a word list; Latin runs are kept as words.
-
-    The lexicon is checked against ``max_words`` before it is broadcast; the
-    texts are segmented per partition with ``mapInPandas``.
+    Where several words of the lexicon begin, user words go before others and longer ones before
+    shorter; where none does, the character stands alone.
+    """
+    words = []
+    for run in _RUNS.findall(text or ""):
+        if run.isascii():
+            words.append(run.lower())
+            continue
+        at = 0
+        while at < len(run):
+            here = [run[at:at + n] for n in range(1, longest + 1)]
+            words.append(max((w for w in here if w in lexicon), key=lambda w: (lexicon[w][0], len(w)), default=here[0]))
+            at += len(words[-1])
+    return words
+
+
+def segmented(text: Column, lexicon: DataFrame) -> Column:
+    """Words of a text and their parts of speech: a struct of two arrays, ``words`` and ``pos``.
+
+    ``lexicon`` has word, is_user and pos.  It holds a language's words, whatever the number of texts, and
+    goes to every executor.  Words outside it have no part of speech.
     """
-    spark = df.sparkSession
-    words = [r["word"] for r in lexicon.collect()]
-    if len(words) > max_words:
-        raise ValueError("lexicon too large to broadcast")
-    bc = spark.sparkContext.broadcast((set(words), max((len(w) for w in words), default=1)))
-    keep = [c for c in df.columns if c != text]
+    entries = {r["word"]: (r["is_user"] or 0, r["pos"]) for r in lexicon.where("word <> ''").collect()}
+    shared = lexicon.sparkSession.sparkContext.broadcast((entries, max(map(len, entries), default=1)))
+
+    @F.pandas_udf("words array<string>, pos array<string>")
+    def cut(texts: pd.Series) -> pd.DataFrame:
+        known, longest = shared.value
+        once = {t: cut_words(t, known, longest) for t in texts.unique()}
+        words = [once[t] for t in texts]
+        return pd.DataFrame({"words": words, "pos": [[known.get(w, (0, None))[1] for w in ws] for ws in words]})
+
+    return cut(text)
 
-    def run(batches):
-        wset, mlen = bc.value
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["words"] = [_segment_text(t, wset, mlen) for t in pdf[text]]
-            yield pdf[keep + ["words"]]
 
-    schema = df.select(*keep).schema.add("words", T.ArrayType(T.StringType()))
-    return df.mapInPandas(run, schema)
+def _segmented_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    titles = read_table(spark, data_dir, "catalog").where("description is not null")
+    cut = segmented(F.col("description"), read_table(spark, data_dir, "lexicon"))
+    return titles.select("objid", cut.alias("cut")).select("objid", "cut.*")
 
 
 def word_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptions segmented into words by a dictionary of the catalog's tag words (user words)."""
-    cat = read_table(spark, data_dir, "catalog")
-    docs = cat.where(F.col("description").isNotNull()).select("objid", "description")
-    seg = segment(docs, "description", catalog_lexicon(cat))
-    return seg.select("objid", "words", F.size("words").cast("int").alias("n_words"))
+    """Descriptions cut into words by the lexicon, user words first."""
+    return _segmented_descriptions(spark, data_dir).select("objid", "words", F.size("words").alias("n_words"))
+
+
+#: Parts of speech that say little about a title: adverbs, particles, conjunctions, prepositions and pronouns.
+FUNCTION_WORDS = ("d", "u", "c", "p", "r")
+
+
+def pos_filter(spark: SparkSession, data_dir: str, excluded: tuple[str, ...] = FUNCTION_WORDS) -> DataFrame:
+    """Description words without those whose part of speech is excluded; words of unknown kind stay."""
+    kept = F.filter(F.arrays_zip("words", "pos"), lambda w: ~F.coalesce(w["pos"].isin(*excluded), F.lit(False)))
+    return _segmented_descriptions(spark, data_dir).select(
+        "objid", F.transform(kept, lambda w: w["words"]).alias("words"), (F.size("words") - F.size(kept)).alias("n_dropped"))
+
+
+def blended_grade_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click samples graded by clicks and title match, so that titles which the search key names rank high with few clicks.
+
+    Every word of the title whose initials are the key adds 10 to the clicks.
+    """
+    syllables = read_table(spark, data_dir, "han_syllables")
+    words = segmented(keep_han("title"), read_table(spark, data_dir, "lexicon"))["words"]
+    clicks = F.when((F.col("score") > 0) & ~F.isnan("score"), F.col("score")).otherwise(0.0)
+    samples = read_table(spark, data_dir, "search_samples").select(
+        "keyid", "mediaid", normalize_key(F.col("srcsearchkey")).alias("key"), "title", clicks.alias("clicks"), words.alias("words"))
+    named = F.size(F.filter("words", lambda w: initials(w, syllables) == F.col("key")))
+    return (samples.withColumn("title_score", named * 10)
+            .select("keyid", "mediaid", "key", "title", "clicks", "title_score", blended_grade("clicks", "title_score").alias("grade")))
 
 
 # ---------------------------------------------------------------- token normalisation

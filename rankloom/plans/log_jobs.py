@@ -1,14 +1,19 @@
-"""Jobs over search logs and saved filters: reformulations, daily quality, tags as of the search, browse shelves."""
+"""Jobs over search logs and saved filters: synonyms, click models, daily quality, logged features, tags as of the search, shelves."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_utc, utc_year
+from ..functions.grades import click_grade
 from ..functions.tags import parse_update_tags
+from ..functions.text import normalize_key
+from ..operators.components import component_ids
+from ..operators.ranking import FEATURES, reduce_click_samples
 from ..operators.relational import top_k
-from ..session import read_table
+from ..session import checkpoint, read_table, run_dir
+from ..sources.edge_lists import read_edges, write_edges
 from ..sources.impressions import RESPONSE_SCHEMA
 from .search_jobs import IMPRESSION_HITS_SQL, impression_click_labels
 
@@ -26,6 +31,79 @@ def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
     return followed.groupBy("from_key", "to_key").agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct("user_id").alias("users"))
 
 
+def synonym_groups(spark: SparkSession, data_dir: str, users: int = 2) -> DataFrame:
+    """Search keys that at least ``users`` people swap for one another in either direction, directly or through other keys."""
+    swaps = checkpoint(query_reformulations(spark, data_dir).where(F.col("users") >= users).select("from_key", "to_key"))
+    back = swaps.select(F.col("to_key").alias("from_key"), F.col("from_key").alias("to_key"))
+    links = swaps.join(back, ["from_key", "to_key"], "left_semi").where("from_key < to_key")
+    path = run_dir(spark, "synonym_links")
+    write_edges(links, path)
+    groups = checkpoint(component_ids(read_edges(spark, path)).select(F.col("id").alias("key"), F.col("component").alias("group_key")))
+    return groups.join(groups.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size")), "group_key").select(
+        "key", "group_key", "group_size")
+
+
+def fit_click_model(hits: DataFrame, rounds: int = 20) -> tuple[DataFrame, list[float]]:
+    """How relevant each title is to each key, if people click only what they look at and find relevant.
+
+    ``hits`` has key, objid, pos (from 0) and label (1 = clicked).  Expectation maximisation starts at 0.5.
+    Hits that agree in key, title and position are counted once, at the start; after that a
+    round moves only one pair of sums per position, of which there are as many as a result list is long.
+    Returns (key, objid, impressions, clicks, relevance), and the chance that each position is looked at.
+    """
+    cells = hits.groupBy("key", "objid", "pos").agg(F.count(F.lit(1)).alias("shown"), F.sum("label").alias("clicked"))
+    pairs = checkpoint(cells.groupBy("key", "objid").agg(
+        F.sum("shown").alias("impressions"), F.sum("clicked").alias("clicks"),
+        F.collect_list(F.struct("pos", "shown", "clicked")).alias("cells")).withColumn("relevance", F.lit(0.5)))
+    looked = [0.5] * ((hits.agg(F.max("pos")).first()[0] or 0) + 1)
+    for _ in range(rounds):
+        at, rel = F.lit(looked), F.col("relevance")
+
+        def expected(cell, own, other):
+            missed = (cell["shown"] - cell["clicked"]) * F.try_divide(own * (1 - other), 1 - own * other)
+            return cell["clicked"] + F.coalesce(missed, F.lit(0.0))  # where all are clicked, none is missed
+
+        by_pos = (pairs.select(F.explode(F.transform("cells", lambda c: F.struct(
+            c["pos"].alias("pos"), c["shown"].alias("shown"), expected(c, F.get(at, c["pos"]), rel).alias("seen")))).alias("c"))
+            .groupBy("c.pos").agg((F.sum("c.seen") / F.sum("c.shown")).alias("looked")).collect())
+        found = F.aggregate("cells", F.lit(0.0), lambda total, c: total + expected(c, rel, F.get(at, c["pos"])))
+        pairs = checkpoint(pairs.withColumn("relevance", found / F.col("impressions")))
+        for row in by_pos:
+            looked[row["pos"]] = row["looked"]
+    return pairs.drop("cells"), looked
+
+
+def click_model_relevance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Relevance of titles to search keys, from clicks corrected for display position, as labels from 0 to 4.
+
+    The chance that each position is looked at is written to the table ``positions``.
+    """
+    hits = impression_click_labels(spark, data_dir).where("objid is not null").select(
+        normalize_key("srcsearchkey").alias("key"), "objid", "pos", "label")
+    found, looked = fit_click_model(hits)
+    target = out_dir or run_dir(spark, "click_model")
+    spark.createDataFrame(list(enumerate(looked)), "pos int, looked_at double").write.parquet(f"{target}/positions")
+    return found.withColumn("grade", F.least(F.floor(5 * F.col("relevance")), F.lit(4)).cast("int"))
+
+
+def logged_value(log: Column, name: str) -> Column:
+    """A feature's value in a logged list ``[{"name": ..., "value": ...}]``, wherever it stands; 0 where it is missing."""
+    entries = F.from_json(log, "array<struct<name string, value double>>")
+    return F.coalesce(F.get(F.filter(entries, lambda e: e["name"] == name), F.lit(0))["value"], F.lit(0.0))
+
+
+def with_logged_features(samples: DataFrame, logs: DataFrame, names: tuple[str, ...] = ("startoffset", "ratio")) -> DataFrame:
+    """Graded click samples with the text features that the search logged for their key and title.
+
+    ``logs`` has one row (key, mediaid, log) for each key and title.
+    """
+    values = logs.select("key", "mediaid", *[logged_value(F.col("log"), n).alias(n) for n in names])
+    rows = reduce_click_samples(samples).withColumn("key", normalize_key("srcsearchkey"))
+    return rows.join(values, ["key", "mediaid"], "left").select(
+        F.col("keyid").alias("qid"), F.col("mediaid").alias("doc_id"), "key", click_grade("clicks").alias("grade"), *FEATURES,
+        *[F.coalesce(n, F.lit(0.0)).alias(n) for n in names])
+
+
 def search_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches, unreadable logs, empty results, clicks and mean reciprocal rank of clicks per day."""
     logs = read_table(spark, data_dir, "impression_logs").dropDuplicates(["log_id"])

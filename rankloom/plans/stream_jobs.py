@@ -51,6 +51,14 @@ def site_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windows(spark, data_dir, "sliding", "30 seconds", "10 seconds")
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's visits grouped into sessions that end after half an hour without a visit."""
+    out = decoded_messages(spark, data_dir)
+    M.close_stream(spark, out)
+    M.run_sessions(spark, f"{out}/{{decoded,heartbeat}}/batch=*", out, f"{out}/_checkpoints/sessions")
+    return spark.read.parquet(f"{out}/sessions").drop("batch")
+
+
 def ip_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running visit count per client IP; the final state is the total with first and last arrival."""
     out = decoded_messages(spark, data_dir)
@@ -89,6 +97,15 @@ w AS (SELECT site, to_timestamp(floor(epoch_ms(event_ts) / 10000) * 10 - 10 * k)
 SELECT window_start, site, count(*) AS n FROM w GROUP BY ALL
 """
 
+VISITOR_SESSIONS_SQL = "WITH m AS (" + MESSAGE_DECODE_SQL + """),
+b AS (SELECT *, event_ts - lag(event_ts) OVER w < INTERVAL 30 minute AS same FROM m WHERE event_ts IS NOT NULL
+      WINDOW w AS (PARTITION BY ip ORDER BY event_ts)),
+s AS (SELECT *, count(*) FILTER (WHERE same IS NOT true) OVER (PARTITION BY ip ORDER BY event_ts, kpartition, koffset
+                                                            ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT ip, min(event_ts) AS session_start, max(event_ts) AS last_visit, count(*) AS visits, count(DISTINCT site) AS sites
+FROM s GROUP BY ip, session
+"""
+
 IP_RUNNING_COUNTS_SQL = "WITH m AS (" + MESSAGE_DECODE_SQL + """)
 SELECT ip, count(*) AS n, min(arrival_ts) AS first_arrival_ts, max(arrival_ts) AS last_arrival_ts FROM m GROUP BY ip
 """

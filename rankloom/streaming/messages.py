@@ -141,6 +141,22 @@ def run_window_counts(spark: SparkSession, source: str, out: str, checkpoint: st
     q.awaitTermination()
 
 
+def run_sessions(spark: SparkSession, source: str, out: str, checkpoint: str, pause: str = "30 minutes") -> None:
+    """Visits of each client over the decoded stream at ``source``, grouped into sessions that end with a pause.
+
+    A visit after exactly that pause begins a new session.  A session is written once, when no visit within the
+    lateness allowance can still reach it.
+    """
+    timed = decoded_stream(spark, source).where(F.col("event_ts").isNotNull()).withWatermark("event_ts", LATENESS)
+    sessions = timed.groupBy(F.session_window("event_ts", f"{pause} -1 microseconds").alias("w"), "ip").agg(
+        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("last_visit"), F.count("koffset").alias("visits"),
+        F.size(F.collect_set("site")).cast("long").alias("sites"))
+    q = (sessions.where("visits > 0").select("ip", "session_start", "last_visit", "visits", "sites")
+         .writeStream.outputMode("append").foreachBatch(_batch_writer(out, "sessions"))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
 def run_running_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     """Running visit count and first/last arrival per decoded client IP (update mode)."""
     decoded = decoded_stream(spark, source)

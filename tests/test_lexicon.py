@@ -23,18 +23,41 @@ def test_ngram_job_in_range(spark, sf):
         assert r.similarity == J.ngram_similarity_value(r.key, r.initials)
 
 
-def test_learned_initials_reproduce_index(spark, sf):
+def test_initials_reproduce_index(spark, sf):
     rows = J.pinyin_initials(spark, sf).collect()
     assert sum(r.matches_index for r in rows) / len(rows) >= 0.9
 
 
+# Texts, words and syllables made up for the tests.
+LEXICON = [("中国", 0, "n"), ("中国人", 0, "n"), ("人民", 0, "n"), ("民好", 1, "d"), ("民好人中", 0, None)]
+
+
 def test_segmentation_keeps_all_han_characters(spark):
-    # Text and word list made up for the test.
-    lex = spark.createDataFrame([("中国",), ("中国人",), ("人民",)], "word string")
-    docs = spark.createDataFrame([(1, "中国人民，abc 好"), (2, None)], "objid long, description string")
-    got = {r.objid: r.words for r in J.segment(docs, "description", lex).collect()}
-    assert got[1] == ["中国人", "民", "abc", "好"]
-    assert got[2] == []
+    lexicon = spark.createDataFrame(LEXICON, "word string, is_user int, pos string")
+    docs = spark.createDataFrame([(1, "中国人民，ABC 好"), (2, None), (3, "民好人中")], "objid long, description string")
+    found = docs.select("objid", J.segmented(F.col("description"), lexicon).alias("s")).select("objid", "s.*")
+    assert {r.objid: (r.words, r.pos) for r in found.collect()} == {
+        1: (["中国人", "民", "abc", "好"], ["n", None, None, None]), 2: ([], []), 3: (["民好", "人", "中"], ["d", None, None])}
+
+
+def test_words_of_excluded_kinds_are_dropped(spark, sf):
+    every = {r.objid: r.words for r in J.word_segmentation(spark, sf).collect()}
+    kinds = {r.word: r.pos for r in spark.read.parquet(f"{sf}/lexicon.parquet").collect()}
+    kept = J.pos_filter(spark, sf, excluded=("v",)).collect()
+    assert sum(r.n_dropped for r in kept) > 0
+    assert all(r.words == [w for w in every[r.objid] if kinds.get(w) != "v"] for r in kept)
+
+
+def test_title_matches_raise_the_grade(spark, tmp_path):
+    rows = [(1, 1, " zg\t", "中国 A中国", None), (1, 2, "ZG", "中国人", 10.0), (1, 3, "ZG", None, -3.0), (1, 4, "ZG", "abc", float("nan"))]
+    spark.createDataFrame(rows, "keyid long, mediaid long, srcsearchkey string, title string, score double").write.parquet(
+        str(tmp_path / "search_samples.parquet"))
+    spark.createDataFrame(LEXICON, "word string, is_user int, pos string").write.parquet(str(tmp_path / "lexicon.parquet"))
+    spark.createDataFrame([("中", "zhong"), ("国", "guo"), ("人", "ren")], "ch string, syllable string").write.parquet(
+        str(tmp_path / "han_syllables.parquet"))
+    found = J.blended_grade_samples(spark, str(tmp_path)).orderBy("mediaid").collect()
+    assert [(r.key, r.clicks, r.title_score, r.grade) for r in found] == [
+        ("ZG", 0.0, 20, 9), ("ZG", 10.0, 0, 7), ("ZG", 0.0, 0, 1), ("ZG", 0.0, 0, 1)]
 
 
 def test_token_normalization_rules(spark):

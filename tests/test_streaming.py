@@ -17,6 +17,7 @@ CASES = [
     ("site_sliding_counts", J.SITE_SLIDING_COUNTS_SQL),
     ("ip_running_counts", J.IP_RUNNING_COUNTS_SQL),
     ("message_encode", J.MESSAGE_ENCODE_SQL),
+    ("visitor_sessions", J.VISITOR_SESSIONS_SQL),
 ]
 
 
@@ -58,3 +59,12 @@ def test_no_message_is_lost_whatever_the_order_of_files(spark, sf, tmp_path):
     M.close_stream(spark, out)
     M.run_window_counts(spark, f"{out}/{{decoded,heartbeat}}/batch=*", out, f"{out}/_checkpoints/w", "1 minute")
     assert_matches_sql(spark.read.parquet(f"{out}/counts").drop("batch"), J.SITE_WINDOW_COUNTS_SQL, sf)
+
+
+def test_sessions_end_with_a_whole_pause(spark, tmp_path):
+    # Visits made up for the test: the third comes exactly 30 minutes after the second, the last a moment less after the third.
+    times = [0, 60_000, 1_860_000, 3_659_999]
+    rows = [("t", 0, i, "ip", f"{ms},1,site{i % 2},1.1.1.1", None) for i, ms in enumerate(times)]
+    spark.createDataFrame(rows, M.MESSAGE_SCHEMA).write.parquet(str(tmp_path / "site_messages.parquet"))
+    found = J.visitor_sessions(spark, str(tmp_path)).orderBy("session_start").collect()
+    assert [(r.visits, r.sites) for r in found] == [(2, 2), (2, 2)]
