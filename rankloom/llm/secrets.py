@@ -9,7 +9,9 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -84,9 +86,11 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
-    """Other long strings: (start, end, encoding, length class, p-value)."""
+    """Long strings that overlap none of ``taken``, which is sorted: (start, end, encoding, length class, p-value)."""
+    starts, ends = [start for start, _, _ in taken], list(accumulate((end for _, end, _ in taken), max))
     for m in _CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end, _ in taken):
+        before = bisect_left(starts, m.end())
+        if before and ends[before - 1] > m.start():
             continue
         own = set(m[0])
         encoding = next((i for i, values in enumerate(_VALUES) if own <= values.keys()), None)
