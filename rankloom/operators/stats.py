@@ -63,24 +63,24 @@ def sorted_running_sums(df: DataFrame, order: list[Column], cols: list[str], pre
 
 def profile(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """Per column: rows, non-null count, exact distinct count, mean, sample stddev, min, max
-    and the smallest ``id_col`` holding the max.  One aggregate pass over the data."""
+    and the smallest ``id_col`` holding the max.
+
+    One scan for the distinct values, one for everything else.
+    """
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in cols:
-        aggs += [F.count(c).alias(f"{c}__nn"), F.count_distinct(c).alias(f"{c}__nd"),
-                 F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__sd"),
+        aggs += [F.count(c).alias(f"{c}__nn"), F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__sd"),
                  F.min(c).alias(f"{c}__min"),
                  F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("v"), (-F.col(id_col)).alias("i"))))
                  .alias(f"{c}__mx")]
-    one = df.agg(*aggs)
-    parts = [one.select(F.lit(c).alias("column"), "n_rows", F.col(f"{c}__nn").alias("non_null"),
-                        F.col(f"{c}__nd").alias("distinct_values"), F.col(f"{c}__mean").alias("mean"),
-                        F.col(f"{c}__sd").alias("stddev"), F.col(f"{c}__min").cast("double").alias("min"),
-                        F.col(f"{c}__mx.v").cast("double").alias("max"), (-F.col(f"{c}__mx.i")).alias("arg_max"))
-             for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("column"), "n_rows", F.col(f"{c}__nn").alias("non_null"),
+        F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__sd").alias("stddev"), F.col(f"{c}__min").cast("double").alias("min"),
+        F.col(f"{c}__mx.v").cast("double").alias("max"), (-F.col(f"{c}__mx.i")).alias("arg_max")) for c in cols])
+    distinct = (unpivot(df, [], cols, cast="double").distinct().groupBy("column").agg(F.count("value").alias("distinct_values")))
+    return (df.agg(*aggs).select(F.explode(rows).alias("row")).select("row.*").join(distinct, "column", "left")
+            .select("column", "n_rows", "non_null", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+                    "mean", "stddev", "min", "max", "arg_max"))
 
 
 def unpivot(df: DataFrame, ids: list[str], cols: list[str], name: str = "column", value: str = "value",
@@ -100,35 +100,42 @@ def frequent_values(df: DataFrame, cols: list[str], support: float) -> DataFrame
 
 # ---------------------------------------------------------------- correlations
 
+def with_ranks(df: DataFrame, cols: list[str], prefix: str = "rank_") -> DataFrame:
+    """Add the average rank of each column's value, up to a constant that is the same for all rows.
+
+    Ranks are worked out over the distinct values, so values that tie in very many rows are no burden,
+    and are joined back; Spark broadcasts the short lists of values.
+    """
+    counts = unpivot(df, [], cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranks = checkpoint(sorted_running_sums(counts, [F.col("column"), F.col("value")], ["n"]))
+    for c in cols:
+        own = ranks.where(F.col("column") == c).select(F.col("value").alias(c), (F.col("cum_n") - F.col("n") / 2).alias(prefix + c))
+        df = df.join(own, c)
+    return df
+
+
 def correlation_table(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson, Spearman (average ranks for ties) and sample covariance of every ordered column pair.
 
-    Rows with a null in any column are dropped.  Pearson, covariance and the
-    standard deviations come from one aggregate; Spearman from
-    ``pyspark.ml.stat.Correlation`` (distributed; it ranks each column by a
-    sort).  Constant columns give null correlations.
+    Rows with a null in any column are dropped.  Both kinds of correlation come from one product of
+    the values and their ranks.  Constant columns give null correlations.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
-    clean = df.select(*[F.col(c).cast("double") for c in cols]).dropna().cache()
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    stats = clean.agg(*[F.stddev_samp(c).alias(f"sd_{i}") for i, c in enumerate(cols)],
-                      *[F.corr(cols[i], cols[j]).alias(f"p_{i}_{j}") for i, j in pairs],
-                      *[F.covar_samp(cols[i], cols[j]).alias(f"c_{i}_{j}") for i, j in pairs]).first()
-    vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(clean).select("_v")
-    spear = Correlation.corr(vec, "_v", "spearman").first()[0].toArray()
-    clean.unpersist()
+    clean = df.select(*[F.col(c).cast("double") for c in cols]).dropna()
+    spread = clean.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first()
+    both = VectorAssembler(inputCols=[*cols, *(f"rank_{c}" for c in cols)], outputCol="v").transform(with_ranks(clean, cols)).select("v")
+    both = both.persist()
+    found = Correlation.corr(both, "v").first()[0].toArray() if spread[0] is not None else None
+    both.unpersist()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            const = not stats[f"sd_{i}"] or not stats[f"sd_{j}"]
-            p = stats[f"p_{lo}_{hi}"]
-            p = None if const or p is None or math.isnan(p) else float(p)
-            sp = None if const or math.isnan(spear[i][j]) else float(spear[i][j])
-            rows.append((a, b, p, sp, stats[f"c_{lo}_{hi}"]))
-    return df.sparkSession.createDataFrame(
-        rows, "col_a string, col_b string, pearson double, spearman double, covariance double")
+            varied = bool(spread[a] and spread[b])
+            pearson = float(found[i, j]) if varied else None
+            rows.append((a, b, pearson, float(found[i + len(cols), j + len(cols)]) if varied else None,
+                         pearson * spread[a] * spread[b] if varied else None if found is None else 0.0))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, pearson double, spearman double, covariance double")
 
 
 # ---------------------------------------------------------------- chi-square

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def coview_graph_degrees(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def pagerank(edges: DataFrame, reset: float = RESET_PROBABILITY, tol: float = TOLERANCE,
-             max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5) -> DataFrame:
     """PageRank (un-normalised, every vertex starts at 1.0) iterated until no rank moves by more than ``tol``.
 
     rank(v) = reset + (1 - reset) * sum over u -> v of rank(u) / outdeg(u); vertices
@@ -61,7 +63,7 @@ def pagerank(edges: DataFrame, reset: float = RESET_PROBABILITY, tol: float = TO
     links = checkpoint(e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
     verts = checkpoint(e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct())
     ranks = verts.select("id", F.lit(1.0).alias("rank"))
-    for i in range(max_iter):
+    for i in count():
         contrib = links.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("w")).alias("c"))
         new = verts.join(contrib, "id", "left").select(

@@ -103,6 +103,28 @@ def test_als_beats_mean(spark, sf, tmp_path):
     assert glob.glob(f"{out}/model/*")
 
 
+def test_best_unrated_items_in_blocks_equal_a_full_sort(spark):
+    rng = np.random.default_rng(1)
+    users, items = rng.normal(size=(30, 4)), rng.normal(size=(50, 4)).round(1)
+    items[10:20] = items[3]  # ties go to the smaller id
+    biases = rng.normal(size=50)
+    biases[10:20] = biases[3]
+    rated = {(u, i) for u in range(30) for i in range(50) if (u * i) % 3 == 1} | {(7, i) for i in range(48)}
+
+    def table(rows, extra, name):
+        return spark.createDataFrame([(n, list(map(float, v)), float(b)) for n, (v, b) in enumerate(zip(rows, extra))],
+                                     f"{name} int, features array<double>, bias double")
+
+    found = J.best_unrated(table(users, np.zeros(30), "u"), table(items, biases, "i"), spark.createDataFrame(list(rated), "u int, i int"),
+                           5, mean=1.0, user_block=8, item_block=9).orderBy("u", "rec_rank").collect()
+    expected = []
+    for u in range(30):
+        scores = (items @ users[u] + biases + 1).astype(np.float32)
+        left = sorted((-float(s), i) for i, s in enumerate(scores) if (u, i) not in rated)
+        expected += [(u, i) for _, i in left[:5]]
+    assert [(r.u, r.i) for r in found] == expected
+
+
 def test_sequences_support(spark, sf):
     rows = J.category_sequences(spark, sf).collect()
     con = duck(sf)
