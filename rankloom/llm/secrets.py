@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and strings that pass for random.
 
 A string of unknown form is taken for a key if tests of randomness find nothing against
-it, and if ordinary text of its length would have failed them.
+it, and if ordinary text would hardly ever look so much like it.
 """
 
 from __future__ import annotations
@@ -34,10 +34,27 @@ ENCODINGS = (string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_up
              string.digits + string.ascii_uppercase + string.ascii_lowercase,
              _BASE64, _BASE64[:-2] + "-_")
 _VALUES = [{c: i for i, c in enumerate(symbols)} for symbols in ENCODINGS]
-#: How often two letters of ordinary text agree, in European languages, and three.
-_TEXT_PAIRS, _TEXT_TRIPLES = 0.065, 0.0055
-_LONGEST = 256  # longer strings count as this long in the discovery rates
-_CLASS = 1000  # an encoding and a length as one number: encoding * _CLASS + length
+#: Percentages of the letters a to z in ordinary text, about the mean of European languages.
+_LETTERS = (8, 1.5, 3.2, 4.4, 14, 1.4, 1.6, 3, 7.2, .3, .6, 4.8, 2.6, 7.4, 6, 2.4, .5, 6.6, 6.7, 7, 4, 1.3, 1.2, .3, .9, .5)
+#: How often a small letter, capital, digit or mark follows each of these in words, names, numbers and paths.
+_FOLLOWS = ((.88, .03, .02, .07), (.42, .48, .03, .07), (.06, .04, .8, .1), (.65, .15, .15, .05))
+_MARKS = "+/_-"
+_MOST_BITS = 255  # stronger evidence counts as this much
+
+
+def _text_costs() -> tuple[np.ndarray, np.ndarray]:
+    """The sort of each ASCII character, and the bits that ordinary text spends on it after each sort."""
+    sorts, costs = np.full(128, 3), np.zeros((4, 128))
+    shares = [percent / sum(_LETTERS) for percent in _LETTERS]
+    for sort, (symbols, within) in enumerate(((string.ascii_lowercase, shares), (string.ascii_uppercase, shares),
+                                              (string.digits, [.1] * 10), (_MARKS, [.25] * 4))):
+        for symbol, share in zip(symbols, within):
+            sorts[ord(symbol)] = sort
+            costs[:, ord(symbol)] = [-math.log2(follows[sort] * share) for follows in _FOLLOWS]
+    return sorts, costs
+
+
+_SORTS, _COSTS = _text_costs()
 
 
 def _tail(z: float) -> float:
@@ -68,15 +85,28 @@ def randomness(values: np.ndarray, symbols: int) -> float:
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
-def text_passes(length: int, symbols: int, level: float) -> float:
-    """Chance that ordinary text of this length passes for random at ``level``: normal approximation of the chi-squared test alone."""
-    bar = 0.0
-    while _tail(bar) > level:
-        bar += 0.01
-    limit = symbols - 1 + bar * math.sqrt(2 * (symbols - 1))
-    mean = symbols - 1 + (length - 1) * (symbols * _TEXT_PAIRS - 1)
-    spread = math.sqrt(2 * (symbols - 1) + 4 * length * symbols ** 2 * (_TEXT_TRIPLES - _TEXT_PAIRS ** 2))
-    return _tail((mean - limit) / spread)
+def evidence(found: str, symbols: int) -> float:
+    """Bits by which ``found`` is likelier as random symbols than as ordinary text.
+
+    Ordinary text reaches b bits with a chance of 2 ** -b at most, whatever its length and symbols
+    (Markov's inequality), also after the choice among the encodings, which is taken off.
+    """
+    codes = np.frombuffer(found.encode("ascii"), np.uint8)
+    before = np.concatenate([[3], _SORTS[codes[:-1]]])
+    return float(_COSTS[before, codes].sum()) - len(codes) * math.log2(symbols) - math.log2(len(ENCODINGS))
+
+
+def key_bits(found: str, level: float) -> int:
+    """Whole bits of evidence that ``found`` is a key; 0 if it fits no encoding or isn't random at ``level``."""
+    own = set(found)
+    encoding = next((i for i, values in enumerate(_VALUES) if own <= values.keys()), None)
+    if encoding is None:
+        return 0
+    symbols = len(ENCODINGS[encoding])
+    bits = evidence(found, symbols)
+    if bits < 1 or randomness(np.array([_VALUES[encoding][c] for c in found]), symbols) < level:
+        return 0
+    return min(int(bits), _MOST_BITS)
 
 
 def known_forms(text: str) -> list[tuple[int, int, int]]:
@@ -85,38 +115,39 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
                   for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least)
 
 
-def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
-    """Long strings that overlap none of ``taken``, which is sorted: (start, end, encoding, length class, p-value)."""
+def candidates(text: str, taken: list[tuple[int, int, int]], level: float = 0.01) -> Iterator[tuple[int, int, int]]:
+    """Long strings that overlap none of ``taken``, which is sorted: (start, end, bits of evidence)."""
     starts, ends = [start for start, _, _ in taken], list(accumulate((end for _, end, _ in taken), max))
     for m in _CANDIDATE.finditer(text):
         before = bisect_left(starts, m.end())
         if before and ends[before - 1] > m.start():
             continue
-        own = set(m[0])
-        encoding = next((i for i, values in enumerate(_VALUES) if own <= values.keys()), None)
-        if encoding is not None:
-            values = np.array([_VALUES[encoding][c] for c in m[0]])
-            yield m.start(), m.end(), encoding, min(len(values), _LONGEST), randomness(values, len(ENCODINGS[encoding]))
+        yield m.start(), m.end(), key_bits(m[0], level)
 
 
-def scan(text: Column) -> Column:
+def scan(text: Column, level: float) -> Column:
     """Known secrets and other candidates of a text."""
 
-    @F.pandas_udf("known array<struct<start:int,end:int,kind:int>>, "
-                  "others array<struct<start:int,end:int,encoding:int,length:int,p:double>>")
+    @F.pandas_udf("known array<struct<start:int,end:int,kind:int>>, others array<struct<start:int,end:int,bits:int>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         known = [known_forms(t or "") for t in texts]
-        return pd.DataFrame({"known": known, "others": [list(candidates(t or "", k)) for t, k in zip(texts, known)]})
+        return pd.DataFrame({"known": known, "others": [list(candidates(t or "", k, level)) for t, k in zip(texts, known)]})
 
     return of(text)
 
 
-def safe_classes(scanned: DataFrame, level: float, false_share: float) -> list[int]:
-    """Encodings and lengths at which at most ``false_share`` of what passes is expected to be ordinary text."""
-    classes = (scanned.select(F.explode("others").alias("o")).groupBy("o.encoding", "o.length")
-               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("o.p") >= level).alias("passed")).collect())
-    return [c["encoding"] * _CLASS + c["length"] for c in classes if c["passed"]
-            and c["n"] * text_passes(c["length"], len(ENCODINGS[c["encoding"]]), level) <= false_share * c["passed"]]
+def least_bits(scanned: DataFrame, false_share: float) -> int:
+    """Evidence that a string needs, so that at most ``false_share`` of those reported are ordinary text.
+
+    Of n strings of ordinary text, n / 2 ** b are expected to reach b bits (Benjamini and Hochberg's procedure,
+    on whole bits).
+    """
+    counts = np.zeros(_MOST_BITS + 1)
+    for bits, n in scanned.select(F.explode("others.bits").alias("bits")).groupBy("bits").count().collect():
+        counts[bits] = n
+    reach = counts[::-1].cumsum()[::-1]
+    safe = (reach > 0) & (counts.sum() * 0.5 ** np.arange(_MOST_BITS + 1) <= false_share * reach)
+    return next((int(bits) for bits in np.flatnonzero(safe) if bits), _MOST_BITS + 1)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", level: float = 0.01,
@@ -125,22 +156,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     spans holds (start, kind, end) in characters, end exclusive, in that order; kind is a
     number into KINDS.
-    Known forms are always reported.  Other strings are reported if the tests don't reject them
-    at ``level``, and if their encoding and length are safe: over all texts, ordinary text is
-    expected to make up at most ``false_share`` of what passes there.  Short strings seldom are.
+    Known forms are always reported.  Other strings are reported if the tests of randomness don't reject them
+    at ``level``, and if the evidence against ordinary text is strong enough: over all texts, ordinary
+    text is expected to make up at most ``false_share`` of what is reported.
 
     Null and empty texts have no spans.
     """
-    found = checkpoint(docs.select(id_col, scan(F.col(text_col)).alias("s")).select(id_col, "s.*"))
-    safe = F.array(*map(F.lit, safe_classes(found, level, false_share))).cast("array<int>")
-    random = F.filter("others", lambda o: (o["p"] >= level) & F.array_contains(
-        safe, (o["encoding"] * _CLASS + o["length"]).cast("int")))
+    found = checkpoint(docs.select(id_col, scan(F.col(text_col), level).alias("s")).select(id_col, "s.*"))
+    least = least_bits(found, false_share)
 
     def span(s: Column, kind: Column) -> Column:
         return F.struct(s["start"].alias("start"), kind.alias("kind"), s["end"].alias("end"))
 
     spans = F.concat(F.transform("known", lambda s: span(s, s["kind"])),
-                     F.transform(random, lambda s: span(s, F.lit(KINDS.index("random")))))
+                     F.transform(F.filter("others", lambda o: o["bits"] >= least), lambda s: span(s, F.lit(KINDS.index("random")))))
     return found.select(id_col, F.array_sort(spans).alias("spans"))
 
 
@@ -148,15 +177,14 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]"
                  false_share: float = 0.05) -> DataFrame:
     """Put ``mask`` in the place of every secret that ``find_secrets`` reports; all else stays.
 
-    Texts are scanned twice, first to learn which classes of strings are safe, so that no text is moved.
+    Texts are scanned twice, first to learn how much evidence is needed, so that no text is moved.
     """
-    scanned = docs.select(scan(F.col(text_col)).alias("s")).select("s.others")
-    safe = set(safe_classes(scanned, level, false_share))
+    least = least_bits(docs.select(scan(F.col(text_col), level).alias("s")).select("s.others"), false_share)
 
     def masked(text: str) -> str:
         spans = known_forms(text)
-        spans += [(start, end, 0) for start, end, encoding, length, p in candidates(text, spans)
-                  if p >= level and encoding * _CLASS + length in safe]
+        spans += [(start, end, 0) for start, end, bits in candidates(text, spans, level)
+                  if bits >= least]
         out, at = [], 0
         for start, end, _ in sorted(spans):
             if start >= at:
