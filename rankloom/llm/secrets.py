@@ -39,6 +39,7 @@ _LETTERS = (8, 1.5, 3.2, 4.4, 14, 1.4, 1.6, 3, 7.2, .3, .6, 4.8, 2.6, 7.4, 6, 2.
 #: How often a small letter, capital, digit or mark follows each of these in words, names, numbers and paths.
 _FOLLOWS = ((.88, .03, .02, .07), (.42, .48, .03, .07), (.06, .04, .8, .1), (.65, .15, .15, .05))
 _MARKS = "+/_-"
+_CLASSES = 10  # of lengths, by powers of two; the last holds all longer strings
 _MOST_BITS = 255  # stronger evidence counts as this much
 
 
@@ -115,20 +116,21 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
                   for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least)
 
 
-def candidates(text: str, taken: list[tuple[int, int, int]], level: float = 0.01) -> Iterator[tuple[int, int, int]]:
-    """Long strings that overlap none of ``taken``, which is sorted: (start, end, bits of evidence)."""
+def candidates(text: str, taken: list[tuple[int, int, int]], level: float = 0.01) -> Iterator[tuple[int, int, int, int]]:
+    """Long strings that overlap none of ``taken``, which is sorted: (start, end, length class, bits of evidence)."""
     starts, ends = [start for start, _, _ in taken], list(accumulate((end for _, end, _ in taken), max))
     for m in _CANDIDATE.finditer(text):
         before = bisect_left(starts, m.end())
         if before and ends[before - 1] > m.start():
             continue
-        yield m.start(), m.end(), key_bits(m[0], level)
+        yield m.start(), m.end(), min(len(m[0]).bit_length(), _CLASSES) - 1, key_bits(m[0], level)
 
 
 def scan(text: Column, level: float) -> Column:
     """Known secrets and other candidates of a text."""
 
-    @F.pandas_udf("known array<struct<start:int,end:int,kind:int>>, others array<struct<start:int,end:int,bits:int>>")
+    @F.pandas_udf("known array<struct<start:int,end:int,kind:int>>, "
+                  "others array<struct<start:int,end:int,length:int,bits:int>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         known = [known_forms(t or "") for t in texts]
         return pd.DataFrame({"known": known, "others": [list(candidates(t or "", k, level)) for t, k in zip(texts, known)]})
@@ -136,18 +138,18 @@ def scan(text: Column, level: float) -> Column:
     return of(text)
 
 
-def least_bits(scanned: DataFrame, false_share: float) -> int:
-    """Evidence that a string needs, so that at most ``false_share`` of those reported are ordinary text.
+def least_bits(scanned: DataFrame, false_share: float) -> list[int]:
+    """Evidence that a string of each length class needs, so that at most ``false_share`` of those reported are ordinary text.
 
     Of n strings of ordinary text, n / 2 ** b are expected to reach b bits (Benjamini and Hochberg's procedure,
     on whole bits).
     """
-    counts = np.zeros(_MOST_BITS + 1)
-    for bits, n in scanned.select(F.explode("others.bits").alias("bits")).groupBy("bits").count().collect():
-        counts[bits] = n
-    reach = counts[::-1].cumsum()[::-1]
-    safe = (reach > 0) & (counts.sum() * 0.5 ** np.arange(_MOST_BITS + 1) <= false_share * reach)
-    return next((int(bits) for bits in np.flatnonzero(safe) if bits), _MOST_BITS + 1)
+    counts = np.zeros((_CLASSES, _MOST_BITS + 1))
+    for length, bits, n in scanned.select(F.explode("others").alias("o")).groupBy("o.length", "o.bits").count().collect():
+        counts[length, bits] = n
+    reach = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+    safe = (reach > 0) & (reach[:, :1] * 0.5 ** np.arange(_MOST_BITS + 1) <= false_share * reach)
+    return [next((int(bits) for bits in np.flatnonzero(row) if bits), _MOST_BITS + 1) for row in safe]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", level: float = 0.01,
@@ -157,19 +159,19 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spans holds (start, kind, end) in characters, end exclusive, in that order; kind is a
     number into KINDS.
     Known forms are always reported.  Other strings are reported if the tests of randomness don't reject them
-    at ``level``, and if the evidence against ordinary text is strong enough: over all texts, ordinary
-    text is expected to make up at most ``false_share`` of what is reported.
+    at ``level``, and if the evidence against ordinary text is strong enough: among strings of about that length in
+    all texts, ordinary text is expected to make up at most ``false_share`` of what is reported.
 
     Null and empty texts have no spans.
     """
     found = checkpoint(docs.select(id_col, scan(F.col(text_col), level).alias("s")).select(id_col, "s.*"))
-    least = least_bits(found, false_share)
+    least = F.array(*map(F.lit, least_bits(found, false_share)))
 
     def span(s: Column, kind: Column) -> Column:
         return F.struct(s["start"].alias("start"), kind.alias("kind"), s["end"].alias("end"))
 
     spans = F.concat(F.transform("known", lambda s: span(s, s["kind"])),
-                     F.transform(F.filter("others", lambda o: o["bits"] >= least), lambda s: span(s, F.lit(KINDS.index("random")))))
+                     F.transform(F.filter("others", lambda o: o["bits"] >= F.get(least, o["length"])), lambda s: span(s, F.lit(KINDS.index("random")))))
     return found.select(id_col, F.array_sort(spans).alias("spans"))
 
 
@@ -183,8 +185,8 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]"
 
     def masked(text: str) -> str:
         spans = known_forms(text)
-        spans += [(start, end, 0) for start, end, bits in candidates(text, spans, level)
-                  if bits >= least]
+        spans += [(start, end, 0) for start, end, length, bits in candidates(text, spans, level)
+                  if bits >= least[length]]
         out, at = [], 0
         for start, end, _ in sorted(spans):
             if start >= at:
