@@ -27,7 +27,11 @@ FORMS = (
     (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+_SHORTEST = 20
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{_SHORTEST},}}")
+#: What stands between slashes, between the other marks, and between any.
+_PARTS = (re.compile(r"[^/]+"), re.compile(r"[^_-]+"), re.compile(r"[^+/_-]+"))
+_DIP = 10  # bits that a part of a key may look like text by chance
 _BASE64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 #: Encodings from the narrowest to the widest, by their symbols in order of value.
 ENCODINGS = (string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_uppercase + "234567",
@@ -110,6 +114,39 @@ def key_bits(found: str, level: float) -> int:
     return min(int(bits), _MOST_BITS)
 
 
+def _stretches(found: str) -> list[tuple[int, int]]:
+    """Parts between marks, joined while they look like one key: words before and after it are cut off."""
+    joined, begin, end, total, top = [], 0, 0, 0.0, 0.0
+    for part in _PARTS[-1].finditer(found):
+        own = set(part[0])
+        symbols = next(len(values) for values in _VALUES if own <= values.keys())
+        total += evidence(part[0], symbols) + math.log2(len(ENCODINGS))
+        if total > top:
+            end, top = part.end(), total
+        elif total < max(0.0, top - _DIP):
+            joined.append((begin, end))
+            begin, end, total, top = part.end() + 1, part.end() + 1, 0.0, 0.0
+    return [*joined, (begin, end)]
+
+
+def keys_within(found: str, level: float) -> list[tuple[int, int, int]]:
+    """Keys in a long string as (start, end, bits of evidence); the whole string with 0 bits if there are none.
+
+    A key may hold marks, and marks may join it to words or other keys.  So the string is tested
+    whole and in parts, and the division with the most evidence counts.
+    """
+    marks = sum(map(found.count, _MARKS))
+    best = [(0, len(found), key_bits(found, level))]
+    if not marks:
+        return best
+    chosen = math.ceil(2 * math.log2(marks + 1))  # so many stretches between marks could have been taken
+    for parts in (_stretches(found), *([m.span() for m in pattern.finditer(found)] for pattern in _PARTS)):
+        tested = [(start, end, key_bits(found[start:end], level)) for start, end in parts if end - start >= _SHORTEST]
+        if sum(bits for *_, bits in tested) > sum(bits for *_, bits in best):
+            best = tested
+    return [(start, end, bits - chosen) for start, end, bits in best if bits > chosen] or [(0, len(found), 0)]
+
+
 def known_forms(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, end, kind) of known forms, leftmost first and not overlapping within a kind."""
     return sorted((m.start(), m.end(), kind) for kind, (pattern, group, least) in enumerate(FORMS)
@@ -117,13 +154,18 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]], level: float = 0.01) -> Iterator[tuple[int, int, int, int]]:
-    """Long strings that overlap none of ``taken``, which is sorted: (start, end, length class, bits of evidence)."""
+    """Keys in long strings that overlap none of ``taken``, which is sorted: (start, end, length class, bits of evidence).
+
+    A string without keys is listed whole, with 0 bits; the class is always that of the whole string.
+    """
     starts, ends = [start for start, _, _ in taken], list(accumulate((end for _, end, _ in taken), max))
     for m in _CANDIDATE.finditer(text):
         before = bisect_left(starts, m.end())
         if before and ends[before - 1] > m.start():
             continue
-        yield m.start(), m.end(), min(len(m[0]).bit_length(), _CLASSES) - 1, key_bits(m[0], level)
+        length = min(len(m[0]).bit_length(), _CLASSES) - 1
+        for start, end, bits in keys_within(m[0], level):
+            yield m.start() + start, m.start() + end, length, bits
 
 
 def scan(text: Column, level: float) -> Column:
