@@ -195,7 +195,7 @@ def _backed_off(batch: Batch, rows: pd.DataFrame, discounts: list[Discount]) ->
     return chance, known
 
 
-def score_texts(docs: DataFrame, learn: Column, order: int = 2, id_col: str = "doc_id", text_col: str = "text",
+def score_texts(docs: DataFrame, learn: Column, order: int = 3, id_col: str = "doc_id", text_col: str = "text",
                 batch_tokens: int = 2_200_000, bucket_tokens: int = 4_000_000) -> DataFrame:
     """Log10 probability of every whole text under a backoff model of the texts where ``learn`` holds.
 
