@@ -96,10 +96,13 @@ def build_index(docs: DataFrame, phrases: Phrases, id_col: str, text_col: str, s
 def phrase_starts(terms: np.ndarray, places: dict[int, np.ndarray], slack: int = 0) -> np.ndarray:
     """Where a phrase begins, from the places of each of its terms.
 
-    With ``slack``, each term may stand that many words before or after its own place.
+    With ``slack``, at least one term stands at its own place, and each other, the rarest too, may stand that many
+    words before or after its own.
     """
     order = sorted(range(len(terms)), key=lambda i: len(places[terms[i]]))
     starts = places[terms[order[0]]] - order[0]
+    if slack:
+        starts = np.unique(starts[:, None] + np.arange(-slack, slack + 1))
     for i in order[1:]:
         if not len(starts):
             break
@@ -107,6 +110,12 @@ def phrase_starts(terms: np.ndarray, places: dict[int, np.ndarray], slack: int =
         at = np.searchsorted(there, starts + i - slack)
         follows = there[np.minimum(at, len(there) - 1)]
         starts = starts[(at < len(there)) & (follows <= starts + i + slack)]
+    if slack and len(starts):
+        exact = np.zeros(len(starts), bool)
+        for i, term in enumerate(terms):
+            there = places[term]
+            exact |= there[np.minimum(np.searchsorted(there, starts + i), len(there) - 1)] == starts + i
+        starts = starts[exact]
     return starts
 
 
@@ -157,7 +166,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     n_words counts the document's words and n_hit those inside a passage of ``window``
     consecutive words of an item; an item of fewer words must occur whole.  items lists the
     items with such passages.  near_items lists those of which a passage's words all
-    occur within ``slack`` words of their places, so that an inserted word doesn't hide it.
+    occur within ``slack`` words of their places, and one of them in its place, so that an inserted word doesn't hide it.
 
     Null and empty texts have no words and no hits, and neither have items without words.  Items that share an id
     count as one; null ids read as an empty string.

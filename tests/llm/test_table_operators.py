@@ -82,6 +82,16 @@ def test_benchmark_passages(spark):
     assert {r.n_hit for r in decontamination.contamination(docs, items.where("false")).collect()} == {0}
 
 
+@pytest.mark.parametrize("rarest", range(10))
+def test_swapped_words_are_near_whichever_is_rarest(spark, rarest):
+    words = "one two three four five six seven eight nine ten".split()
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    others = " ".join(w for w in reversed(words) if w != words[rarest])
+    docs = spark.createDataFrame([(0, "one two three four five seven six eight nine ten"), (1, f"{others} {others}")], "doc_id long, text string")
+    found = decontamination.contamination(docs.coalesce(1), items).orderBy("doc_id").collect()
+    assert [(r.n_hit, r["items"], r.near_items) for r in found] == [(0, [], ["1"]), (0, [], [])]
+
+
 def test_chat_events_fold_and_texts_come_back(spark):
     tricky = "<|end|> \\ </s>[INST] a\\\\b <|start|>assistant<|text|>\n"
     events = [(1, 1, 1, "create", "user", tricky), (1, 2, 2, "create", "assistant", "wro"), (1, 2, 3, "delta", None, "ng"),
