@@ -139,11 +139,13 @@ def keys_within(found: str, level: float) -> list[tuple[int, int, int]]:
     best = [(0, len(found), key_bits(found, level))]
     if not marks:
         return best
+    most = best[0][2] and best[0][2] + _DIP  # the ends of a key aren't cut off for looking like text by chance
     chosen = math.ceil(2 * math.log2(marks + 1))  # so many stretches between marks could have been taken
     for parts in (_stretches(found), *([m.span() for m in pattern.finditer(found)] for pattern in _PARTS)):
         tested = [(start, end, key_bits(found[start:end], level)) for start, end in parts if end - start >= _SHORTEST]
-        if sum(bits for *_, bits in tested) > sum(bits for *_, bits in best):
-            best = tested
+        total = sum(bits for *_, bits in tested)
+        if total > most:
+            best, most = tested, total
     return [(start, end, bits - chosen) for start, end, bits in best if bits > chosen] or [(0, len(found), 0)]
 
 
