@@ -11,6 +11,7 @@ from ..session import checkpoint, read_table
 from . import chat, token_counts
 from .common import word_count
 from .decontamination import contamination
+from .filter_audit import count_interactions, judge_documents
 from .katz import score_texts
 from .mixing import mix_sources
 from .quality import fit_quality, quality_score
@@ -117,3 +118,58 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, in every order, and the good and toxic documents lost."""
+    judged = judge_documents(read_table(spark, data_dir, "documents"))
+    labels = (read_table(spark, data_dir, "labels").groupBy("doc_id")
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    return count_interactions(judged.join(labels, "doc_id", "left"), ["good", "toxic"])
+
+
+#: The same report for DuckDB, where ``documents`` and ``labels`` are views.
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+         min(doc_id) OVER (PARTITION BY coalesce(text, '')) AS first_id
+  FROM documents),
+marked AS (
+  SELECT doc_id, part, {
+    'A': len(words) < 200,
+    'B': 100 * len(list_distinct(words)) < 50 * len(words),
+    'C': 100 * len(regexp_replace(text, '[^A-Z]', '', 'g')) > 2 * length(text),
+    'D': regexp_matches(text, '[#$%&*|]'),
+    'E': coalesce(doc_id > first_id, false)} AS f
+  FROM texts),
+facts AS (
+  SELECT part, map(['A', 'B', 'C', 'D', 'E'], [f.A, f.B, f.C, f.D, f.E]) AS fails,
+         f.A::INT + f.B::INT + f.C::INT + f.D::INT + f.E::INT AS n_fails,
+         coalesce(good, false) AS good, coalesce(toxic, false) AS toxic
+  FROM marked LEFT JOIN (
+    SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic FROM labels GROUP BY doc_id) USING (doc_id)),
+kinds AS (SELECT part, fails, n_fails, good, toxic, count(*) AS n FROM facts GROUP BY ALL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+orders AS (
+  SELECT a.x || b.x || c.x || d.x || e.x AS filter_order
+  FROM letters a, letters b, letters c, letters d, letters e
+  WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5),
+steps AS (SELECT filter_order, unnest(range(1, 6))::INT AS step FROM orders),
+outcomes AS (
+  SELECT part, filter_order, step, filter_order[step] AS x, n, n_fails, good, toxic, fails[filter_order[step]] AS failed,
+         len(list_filter(range(1, step), lambda i: fails[filter_order[i]])) > 0 AS gone
+  FROM kinds CROSS JOIN steps),
+counted AS (
+  SELECT part, filter_order, step, x,
+         coalesce(sum(n) FILTER (NOT gone AND NOT failed), 0)::BIGINT AS kept,
+         coalesce(sum(n) FILTER (NOT gone AND failed), 0)::BIGINT AS removed,
+         coalesce(sum(n) FILTER (gone AND failed), 0)::BIGINT AS redundant,
+         coalesce(sum(n) FILTER (NOT gone AND failed AND good), 0)::BIGINT AS good_lost,
+         coalesce(sum(n) FILTER (NOT gone AND failed AND toxic), 0)::BIGINT AS toxic_lost,
+         coalesce(sum(n) FILTER (failed AND n_fails = 1), 0)::BIGINT AS unique_fails
+  FROM outcomes GROUP BY ALL)
+SELECT part, filter_order, step, kept, removed, redundant, good_lost, toxic_lost, unique_fails,
+       (sum(removed) OVER (PARTITION BY part, x))::BIGINT AS shapley
+FROM counted
+"""
