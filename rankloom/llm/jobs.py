@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint, read_table
+from ..session import checkpoint, read_table, run_dir
 from . import chat, token_counts
 from .common import word_count
 from .decontamination import contamination
@@ -19,6 +19,7 @@ from .secrets import KINDS, find_secrets
 from .simhash import near_duplicates
 from .url_filter import judge_urls
 from .vector_search import nearest
+from .warc import read_archives, write_archives
 
 #: Sites and sections that the crawl takes or leaves; the longest rule that fits decides.
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -173,3 +174,25 @@ SELECT part, filter_order, step, kept, removed, redundant, good_lost, toxic_lost
        (sum(removed) OVER (PARTITION BY part, x))::BIGINT AS shapley
 FROM counted
 """
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all crawled pages, read the archives back and list what they hold of each page."""
+    path = run_dir(spark, "page_archives") + "/warc"
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    page_of = {name: F.regexp_extract(name, r"(-?\d+)>$", 1) for name in ("record_id", "refers_to")}
+    return read_archives(spark, path).select(
+        F.when(page_of["record_id"] != "", page_of["record_id"]).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_of["refers_to"].cast("long").alias("refers_to"))
+
+
+#: The same list for DuckDB, from the table ``pages`` itself.
+PAGE_ARCHIVES_SQL = """
+WITH known AS (
+  SELECT page_id, octet_length(encode(coalesce(html, ''))) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+ranked AS (SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id FROM known)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN payload_bytes >= 100 AND page_id > first_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN payload_bytes >= 100 AND page_id > first_id THEN first_id END AS refers_to
+FROM ranked
+"""
