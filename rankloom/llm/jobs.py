@@ -14,6 +14,7 @@ from .decontamination import contamination
 from .filter_audit import count_interactions, judge_documents
 from .katz import score_texts
 from .mixing import mix_sources
+from .phrases import collocations
 from .quality import fit_quality, quality_score
 from .secrets import KINDS, find_secrets
 from .simhash import near_duplicates
@@ -196,3 +197,44 @@ SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN payload_bytes >= 100 AND page_id > first_id THEN first_id END AS refers_to
 FROM ranked
 """
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that stick together most, for every language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+#: The same phrases for DuckDB, where ``documents`` is a view.
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang,
+         unnest(regexp_split_to_array(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+  FROM documents),
+worded AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces),
+places AS (SELECT lang, unnest(list_zip(w, w[2:], w[3:])) AS z FROM worded),
+phrases AS (
+  SELECT lang, 1 AS len, z[1] AS phrase FROM places
+  UNION ALL SELECT lang, 2, z[1] || ' ' || z[2] FROM places
+  UNION ALL SELECT lang, 3, z[1] || ' ' || z[2] || ' ' || z[3] FROM places),
+counted AS MATERIALIZED (SELECT lang, len, phrase, count(*) AS a FROM phrases WHERE phrase IS NOT NULL GROUP BY ALL),
+candidates AS MATERIALIZED (SELECT *, string_split(phrase, ' ') AS w FROM counted WHERE len > 1 AND a >= 10),
+longer AS (
+  SELECT lang, phrase, max(a) AS longer
+  FROM (SELECT lang, a, unnest([array_to_string(w[1:2], ' '), array_to_string(w[2:3], ' ')]) AS phrase FROM candidates WHERE len = 3)
+  GROUP BY ALL),
+kept AS (SELECT c.* FROM candidates c LEFT JOIN longer USING (lang, phrase) WHERE coalesce(100 * longer < 50 * a, true)),
+cuts AS MATERIALIZED (
+  SELECT lang, phrase, a, cut, array_to_string(w[1:cut], ' ') AS head, array_to_string(w[cut + 1:], ' ') AS tail
+  FROM kept, (VALUES (1), (2)) places(cut) WHERE cut < len),
+headed AS MATERIALIZED (
+  SELECT cuts.*, counted.a AS l FROM cuts JOIN counted ON counted.lang = cuts.lang AND counted.phrase = head),
+scored AS (
+  SELECT headed.lang, headed.phrase, headed.a, cut, l, counted.a AS r,
+         ((1000000::HUGEINT * headed.a * headed.a) // (l::HUGEINT * counted.a))::BIGINT AS score
+  FROM headed JOIN counted ON counted.lang = headed.lang AND counted.phrase = tail),
+lowest AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, cut) = 1),
+totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counted WHERE len = 1 GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM lowest JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
