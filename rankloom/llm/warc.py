@@ -113,7 +113,8 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 64_000_000,
     repeats, total = repeated_payloads(pages)
     archives = max(1, math.ceil(total / archive_bytes))
     content = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html")).repartition(archives, "page_id")
-    rows = content.join(repeats.repartition(archives, "page_id").hint("shuffle_hash"), "page_id", "left")
+    # Stored first, so that the join is planned by their true size and html is dealt out once.
+    rows = content.join(stored(repeats, "repeated_payloads"), "page_id", "left")
 
     def archived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = ([page_record(*row, date) for row in zip(*(column.to_pylist() for column in batch.columns))] for batch in batches)
