@@ -1,42 +1,64 @@
-"""Gradient-boosted regression trees on binned features, for LambdaMART and pointwise MART.
-
-Rows carry ``bins`` (small ints per feature, ``bin <= b`` meaning
-``value <= threshold[b]``), a gradient ``g`` and a weight ``h``.  A tree grows
-level by level: one grouped aggregate per level builds the (node, feature,
-bin) histogram, which is model-sized and is the only thing collected; the
-best split per node is chosen from cumulative sums; rows are routed by a
-column expression.  Trees are node tables and score as CASE expressions, so
-prediction stays inside whole-stage code generation.
+"""Regression trees on binned features, grown best leaf first, and ensembles of them.
+
+Rows carry ``bins`` (small ints per feature, ``bin <= b`` meaning ``value <= threshold[b]``), a gradient ``g`` and a
+weight ``h``.  Open leaves wait in a queue, the most varied first.  To split some, a histogram per leaf is
+enough: one grouped aggregate counts the smaller child of each split, and the larger one's histogram is the parent's minus
+that.  Histograms are the only thing collected; their size depends on leaves, features and bins, not on rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAF_EPS = 1.4e-45
 LEAF_CLAMP = 100.0
+_DEEPEST = 32
 
 
 @dataclass
 class Tree:
     """A binary tree in heap order: node n has children 2n+1 and 2n+2."""
-    splits: dict = field(default_factory=dict)   # node -> (feature, bin, threshold, gain)
-    leaves: dict = field(default_factory=dict)   # node -> output value
+    splits: dict = field(default_factory=dict)    # node -> (feature, bin, threshold, gain)
+    leaves: dict = field(default_factory=dict)    # node -> output value
     weight: float = 1.0
+    p_values: dict = field(default_factory=dict)  # node -> chance of such a gain without any dependence
 
     def rows(self, tree_id: int) -> list[tuple]:
-        out = [(tree_id, n, f, b, t, g, None, self.weight) for n, (f, b, t, g) in self.splits.items()]
-        out += [(tree_id, n, None, None, None, None, v, self.weight) for n, v in self.leaves.items()]
+        out = [(tree_id, n, f, b, t, g, None, self.weight, self.p_values.get(n)) for n, (f, b, t, g) in self.splits.items()]
+        out += [(tree_id, n, None, None, None, None, v, self.weight, None) for n, v in self.leaves.items()]
         return sorted(out, key=lambda r: r[1])
 
 
-NODE_SCHEMA = ("tree int, node int, feature int, bin int, threshold double, gain double, "
-               "value double, weight double")
+@dataclass(frozen=True)
+class Growth:
+    """How far a tree grows.
+
+    A budget of ``leaves`` takes the place of ``depth``; ``prune_to`` then merges the splits of least gain.  Both sides
+    of a split keep ``min_rows``, and leaves with less variance than ``min_variance`` stay closed.  A split pays
+    ``first_use`` for a feature that is new to the tree and ``reuse`` times ln(uses + 1) for others.  Up
+    to ``splits_at_once`` leaves are split between two passes over the rows.
+    """
+    depth: int = 3
+    leaves: int = 0
+    prune_to: int = 0
+    min_rows: int = 20
+    min_variance: float = 0.01
+    entropy: float = 0.0
+    first_use: float = 0.0
+    reuse: float = 0.0
+    splits_at_once: int = 16
+
+
+NODE_SCHEMA = ("tree int, node long, feature int, bin int, threshold double, gain double, "
+               "value double, weight double, p_value double")
 
 
 def trees_to_frame(spark, trees: list[Tree]) -> DataFrame:
@@ -44,121 +66,231 @@ def trees_to_frame(spark, trees: list[Tree]) -> DataFrame:
     return spark.createDataFrame(rows, NODE_SCHEMA)
 
 
-def trees_from_frame(nodes: DataFrame) -> list[Tree]:
+def trees_from_rows(rows) -> list[Tree]:
+    """Trees in their order, from the rows of a node table."""
     by_tree: dict[int, Tree] = {}
-    for r in nodes.orderBy("tree", "node").collect():
+    for r in rows:
         t = by_tree.setdefault(r["tree"], Tree(weight=r["weight"]))
         if r["feature"] is not None:
             t.splits[r["node"]] = (r["feature"], r["bin"], r["threshold"], r["gain"])
+            t.p_values[r["node"]] = r["p_value"]
         else:
             t.leaves[r["node"]] = r["value"]
     return [by_tree[k] for k in sorted(by_tree)]
 
 
+def trees_from_frame(nodes: DataFrame) -> list[Tree]:
+    return trees_from_rows(nodes.collect())
+
+
+def _case(splits: dict, at_leaf, bins: str | None, values: str | None = None, node: int = 0) -> Column:
+    """A nested CASE expression that follows ``splits`` and gives ``at_leaf`` of the node reached."""
+    if node not in splits:
+        return F.lit(at_leaf(node))
+    f, b, t, _ = splits[node]
+    test = (F.get(F.col(bins), f) <= b) if values is None else (F.get(F.col(values), f) <= t)
+    return F.when(test, _case(splits, at_leaf, bins, values, 2 * node + 1)).otherwise(_case(splits, at_leaf, bins, values, 2 * node + 2))
+
+
 def tree_output(tree: Tree, bins: str | None = "bins", values: str | None = None) -> Column:
-    """The tree's output for each row as a nested CASE expression (on bins, or on raw values)."""
-    def node_expr(n: int) -> Column:
-        if n in tree.leaves:
-            return F.lit(float(tree.leaves[n]))
-        f, b, t, _ = tree.splits[n]
-        test = (F.get(F.col(bins), f) <= b) if values is None else (F.get(F.col(values), f) <= t)
-        return F.when(test, node_expr(2 * n + 1)).otherwise(node_expr(2 * n + 2))
-    return node_expr(0)
-
-
-def ensemble_output(trees: list[Tree], bins: str = "bins", values: str | None = None) -> Column:
-    """Weighted sum of tree outputs."""
-    total = F.lit(0.0)
-    for t in trees:
-        total = total + F.lit(float(t.weight)) * tree_output(t, bins, values)
-    return total
-
-
-def _route(node: Column, splits: dict, bins: str) -> Column:
-    if not splits:
-        return node
-    feat = F.create_map(*[x for n, (f, _, _, _) in splits.items() for x in (F.lit(n), F.lit(f))])
-    bmap = F.create_map(*[x for n, (_, b, _, _) in splits.items() for x in (F.lit(n), F.lit(b))])
-    f = F.element_at(feat, node)
-    b = F.element_at(bmap, node)
-    return F.when(f.isNull(), node).when(F.get(F.col(bins), f) <= b, node * 2 + 1).otherwise(node * 2 + 2)
-
-
-def _best_splits(hist: list, n_features: int, n_bins: int, min_rows: int, entropy: float):
-    """Best (feature, bin, gain) per node from a collected histogram."""
-    by_node: dict[int, np.ndarray] = {}
-    for r in hist:
-        arr = by_node.setdefault(r["node"], np.zeros((n_features, n_bins, 2)))
-        arr[r["f"], r["b"], 0] += r["g"]
-        arr[r["f"], r["b"], 1] += r["n"]
-    best = {}
-    for node, arr in by_node.items():
-        cs = np.cumsum(arr, axis=1)
-        s_tot, n_tot = cs[0, -1, 0], cs[0, -1, 1]
-        sl, nl = cs[:, :-1, 0], cs[:, :-1, 1]
-        sr, nr = s_tot - sl, n_tot - nl
-        ok = (nl >= min_rows) & (nr >= min_rows)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = sl * sl / nl + sr * sr / nr - s_tot * s_tot / n_tot
-            if entropy:
-                ent = n_tot * math.log(n_tot) - np.where(nl > 0, nl * np.log(nl), 0) - np.where(nr > 0, nr * np.log(nr), 0)
-                gain = gain + 1e-6 * entropy * ent
-        gain = np.where(ok, gain, -np.inf)
-        if not np.isfinite(gain).any():
-            continue
-        flat = np.argmax(gain.ravel())
-        f, b = divmod(int(flat), gain.shape[1])
-        if gain[f, b] > 0:
-            best[node] = (f, b, float(gain[f, b]), float(n_tot))
-    return best
-
-
-def fit_tree(rows: DataFrame, thresholds: list[list[float]], max_depth: int = 3, min_rows: int = 20,
-             leaf: str = "newton", entropy: float = 0.0, bins: str = "bins") -> Tree:
-    """Grow one tree on gradient ``g`` (and weight ``h`` for Newton leaves).
-
-    Every level costs one grouped aggregate over (node, feature, bin); nodes
-    split when a split with positive gain leaves ``min_rows`` on both sides.
-    Leaf values: 'newton' = (mean g + e) / (2 mean h + e) clamped to [-100, 100]
-    (0 when both sums are 0); 'mean' = mean g.
+    """One tree's output for each row as an expression (on bins, or on raw values)."""
+    return _case(tree.splits, lambda node: float(tree.leaves[node]), bins, values)
+
+
+class FlatTrees:
+    """An ensemble as flat arrays, in which all rows of a batch walk down a tree together."""
+
+    def __init__(self, trees: Sequence[Tree], on_bins: bool):
+        self.feature, self.limit, self.left, self.right, self.value = [], [], [], [], []
+        self.roots, self.depth = [], 0
+        for tree in trees:
+            nodes = sorted([*tree.splits, *tree.leaves])
+            place = {node: len(self.feature) + i for i, node in enumerate(nodes)}
+            self.roots.append(place[0])
+            self.depth = max(self.depth, (nodes[-1] + 1).bit_length() - 1)
+            for node in nodes:
+                f, b, t, _ = tree.splits.get(node, (-1, 0, 0.0, 0.0))
+                self.feature.append(f)
+                self.limit.append(b if on_bins else t)
+                self.left.append(place.get(2 * node + 1, place[node]) if f >= 0 else place[node])
+                self.right.append(place.get(2 * node + 2, place[node]) if f >= 0 else place[node])
+                self.value.append(0.0 if f >= 0 else tree.leaves[node] * tree.weight)
+        self.feature, self.left, self.right = (np.array(a, np.int64) for a in (self.feature, self.left, self.right))
+        self.limit, self.value = np.array(self.limit, np.float64), np.array(self.value, np.float64)
+
+    def outputs(self, rows: np.ndarray) -> np.ndarray:
+        """Weighted output of every tree, a column each."""
+        out, every = np.zeros((len(rows), len(self.roots))), np.arange(len(rows))
+        for tree, root in enumerate(self.roots):
+            node = np.full(len(rows), root)
+            for _ in range(self.depth):
+                node = np.where(rows[every, self.feature[node]] <= self.limit[node], self.left[node], self.right[node])
+            out[:, tree] = self.value[node]
+        return out
+
+
+def _matrix(series: pd.Series, width: int) -> np.ndarray:
+    rows = np.full((len(series), width + 1), np.nan)  # the last column is what leaves look at
+    for i, row in enumerate(series):
+        if row is not None:
+            rows[i, :min(len(row), width)] = row[:width]
+    return rows
+
+
+def _walk(trees: Sequence[Tree], column: str, on_bins: bool, result_type: str, of_outputs) -> Column:
+    flat = FlatTrees(trees, on_bins)
+    width = int(flat.feature.max(initial=-1)) + 1
+
+    @F.pandas_udf(result_type)
+    def walked(series: pd.Series) -> pd.Series:
+        return pd.Series(of_outputs(flat.outputs(_matrix(series, width))))
+
+    return walked(F.col(column))
+
+
+def ensemble_output(trees: Sequence[Tree], bins: str = "bins", values: str | None = None) -> Column:
+    """Weighted sum of the outputs of any number of trees; a missing value goes right."""
+    if not trees:
+        return F.lit(0.0)
+    return _walk(trees, values or bins, values is None, "double", lambda outputs: outputs.sum(axis=1))
+
+
+def staged_outputs(trees: Sequence[Tree], stages: Sequence[int], bins: str = "bins") -> Column:
+    """The ensemble's output after each of the tree counts in ``stages``, as an array."""
+    last = [stage - 1 for stage in stages]
+    return _walk(trees, bins, True, "array<double>", lambda outputs: list(outputs.cumsum(axis=1)[:, last]))
+
+
+class Totals(NamedTuple):
+    """Sums over the rows of a node: rows, gradients, squared gradients, weights."""
+    n: float
+    g: float
+    squares: float
+    h: float
+
+    @property
+    def variance(self) -> float:
+        return (self.squares - self.g * self.g / self.n) / self.n if self.n else 0.0
+
+
+class Split(NamedTuple):
+    feature: int
+    bin: int
+    gain: float
+    p_value: float
+    left: Totals
+    right: Totals
+
+
+def node_histograms(rows: DataFrame, splits: dict, nodes: Sequence[int], shape: tuple[int, int], bins: str = "bins") -> dict[int, np.ndarray]:
+    """``Totals`` per feature and bin for the rows that ``splits`` lead to each of ``nodes``."""
+    at_node = rows.select(_case(splits, int, bins).cast("long").alias("node"), bins, "g", "h").where(F.col("node").isin(*nodes))
+    long = at_node.select("node", "g", "h", F.posexplode(bins).alias("f", "b"))
+    found = long.groupBy("node", "f", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("g").alias("g"), F.sum(F.col("g") * F.col("g")).alias("s"),
+                                               F.sum("h").alias("h"))
+    out = {node: np.zeros((*shape, 4)) for node in nodes}
+    for r in found.collect():
+        out[r["node"]][r["f"], r["b"]] = r["n"], r["g"], r["s"], r["h"]
+    return out
+
+
+def best_split(histogram: np.ndarray, growth: Growth, uses: np.ndarray, allowed: np.ndarray | None = None) -> Split | None:
+    """The split of most gain, or None; the lowest feature and bin win a tie."""
+    up_to = np.cumsum(histogram, axis=1)[:, :-1]
+    total = histogram[0].sum(axis=0)
+    n, g = total[0], total[1]
+    n_left, g_left = up_to[..., 0], up_to[..., 1]
+    n_right, g_right = n - n_left, g - g_left
+    possible = (n_left >= max(growth.min_rows, 1)) & (n_right >= max(growth.min_rows, 1))
+    if allowed is not None:
+        possible &= allowed[:, None]
+    if not possible.any():
+        return None
+    left, right = np.where(possible, n_left, 1), np.where(possible, n_right, 1)
+    gain = g_left ** 2 / left + g_right ** 2 / right - g * g / n
+    if growth.entropy:
+        gain += 1e-6 * growth.entropy * (n * math.log(n) - left * np.log(left) - right * np.log(right))
+    gain = np.where(possible, gain, -np.inf)
+    penalty = np.where(uses == 0, growth.first_use, growth.reuse * np.log(uses + 1))
+    feature = int(np.argmax(gain.max(axis=1) - penalty))
+    at = int(np.argmax(gain[feature]))
+    raw, paid = float(gain[feature, at]), float(gain[feature, at] - penalty[feature])
+    if paid <= 0:
+        return None
+    spread = (total[2] - g * g / n) / (n - 1)
+    p_value = math.erfc(math.sqrt(max(raw, 0.0) * (n - 1) / (2 * spread * n))) if spread > 0 else 1.0
+    below = up_to[feature, at]
+    return Split(feature, at, paid, p_value, Totals(*below.tolist()), Totals(*(total - below).tolist()))
+
+
+def leaf_value(totals: Totals, leaf: str) -> float:
+    """``newton``: (mean g + e) / (2 mean h + e) within [-100, 100], 0 where both are 0; ``mean``: mean g."""
+    if not totals.n or (leaf == "newton" and totals.g == 0 and totals.h == 0):
+        return 0.0
+    if leaf == "mean":
+        return totals.g / totals.n
+    value = (totals.g / totals.n + LEAF_EPS) / (2.0 * totals.h / totals.n + LEAF_EPS)
+    return max(-LEAF_CLAMP, min(LEAF_CLAMP, value))
+
+
+def prune(tree: Tree, values: dict[int, float], leaves: int) -> None:
+    """Merge the children of the split of least gain, of those above two leaves, until ``leaves`` are left."""
+    while len(tree.leaves) > max(leaves, 1):
+        above = [n for n in tree.splits if 2 * n + 1 in tree.leaves and 2 * n + 2 in tree.leaves]
+        weakest = min(above, key=lambda n: (tree.splits[n][3], n))
+        del tree.splits[weakest], tree.leaves[2 * weakest + 1], tree.leaves[2 * weakest + 2]
+        tree.p_values.pop(weakest, None)
+        tree.leaves[weakest] = values[weakest]
+
+
+def fit_tree(rows: DataFrame, thresholds: list[list[float]], growth: Growth = Growth(), leaf: str = "newton",
+             bins: str = "bins", allowed: np.ndarray | None = None) -> Tree:
+    """Grow one tree on gradient ``g`` and weight ``h``; ``allowed`` marks the features that it may use.
+
+    Every pass over ``rows`` is one grouped aggregate, so they should be cached or stored.
     """
-    n_features = len(thresholds)
-    n_bins = max((len(t) for t in thresholds), default=0) + 1
-    tree = Tree()
-    cur = rows.select(F.lit(0).alias("node"), bins, "g", "h")
-    for _ in range(max_depth):
-        long = cur.select("node", "g", F.posexplode(bins).alias("f", "b"))
-        hist = long.groupBy("node", "f", "b").agg(F.sum("g").alias("g"), F.count(F.lit(1)).alias("n")).collect()
-        best = _best_splits(hist, n_features, n_bins, min_rows, entropy)
-        if not best:
+    shape = len(thresholds), max((len(t) for t in thresholds), default=0) + 1
+    tree, uses = Tree(), np.zeros(shape[0])
+    histograms = node_histograms(rows, {}, [0], shape, bins)
+    totals = {0: Totals(*histograms[0][0].sum(axis=0).tolist())}
+    waiting = [0]
+    deepest = _DEEPEST if growth.leaves else growth.depth
+
+    def stays_open(node: int) -> bool:
+        return ((node + 1).bit_length() <= deepest and totals[node].n >= 2 * growth.min_rows
+                and totals[node].variance > growth.min_variance)
+
+    while waiting:
+        room = growth.leaves - len(tree.splits) - 1 if growth.leaves else len(waiting)
+        if room <= 0:
             break
-        level = {}
-        for node, (f, b, gain, _) in best.items():
-            t = thresholds[f][b] if b < len(thresholds[f]) else math.inf
-            level[node] = (f, b, t, gain)
-        tree.splits.update(level)
-        cur = cur.withColumn("node", _route(F.col("node"), level, bins))
-    stats = cur.groupBy("node").agg(F.avg("g").alias("mg"), F.avg("h").alias("mh"),
-                                    F.sum("g").alias("sg"), F.sum("h").alias("sh")).collect()
-    for r in stats:
-        if leaf == "newton":
-            if r["sg"] == 0 and r["sh"] == 0:
-                v = 0.0
-            else:
-                v = (r["mg"] + LEAF_EPS) / (2.0 * r["mh"] + LEAF_EPS)
-            v = max(-LEAF_CLAMP, min(LEAF_CLAMP, v))
-        elif leaf == "logloss":
-            v = r["sg"] / r["sh"] if r["sh"] else 0.0
-        else:
-            v = r["mg"]
-        tree.leaves[r["node"]] = float(v)
-    # A split whose subtree got no rows still needs leaves for scoring.
-    for n in list(tree.splits):
-        for c in (2 * n + 1, 2 * n + 2):
-            if c not in tree.splits and c not in tree.leaves:
-                tree.leaves[c] = 0.0
-    if 0 not in tree.splits and 0 not in tree.leaves:
-        tree.leaves[0] = 0.0
+        waiting.sort(key=lambda node: (-totals[node].variance, node))
+        taken = waiting[:min(room, growth.splits_at_once)]
+        waiting = waiting[len(taken):]
+        parents = {}
+        for node in taken:
+            histogram = histograms.pop(node)
+            split = best_split(histogram, growth, uses, allowed)
+            if split is None:
+                continue
+            uses[split.feature] += 1
+            tree.splits[node] = (split.feature, split.bin, thresholds[split.feature][split.bin], split.gain)
+            tree.p_values[node] = split.p_value
+            totals[2 * node + 1], totals[2 * node + 2] = split.left, split.right
+            if stays_open(2 * node + 1) or stays_open(2 * node + 2):
+                parents[node] = histogram
+        smaller = {2 * node + 1 if totals[2 * node + 1].n <= totals[2 * node + 2].n else 2 * node + 2: node for node in parents}
+        if smaller:
+            for node, histogram in node_histograms(rows, tree.splits, list(smaller), shape, bins).items():
+                other = node + 1 if node % 2 else node - 1
+                for child, counted in ((node, histogram), (other, parents[smaller[node]] - histogram)):
+                    if stays_open(child):
+                        histograms[child] = counted
+                        waiting.append(child)
+    values = {node: leaf_value(total, leaf) for node, total in totals.items()}
+    tree.leaves = {node: value for node, value in values.items() if node not in tree.splits}
+    if growth.prune_to:
+        prune(tree, values, growth.prune_to)
     return tree
 
 
