@@ -97,30 +97,6 @@ def result_pages(keys: DataFrame, catalog: DataFrame, offset: int = 0, size: int
         F.trim(F.col("objname")).alias("objname"), "score")
 
 
-def bm25(queries: DataFrame, docs: DataFrame, k1: float = 1.2, b: float = 0.75,
-         query_col: str = "query", doc_id: str = "objid", text_col: str = "text") -> DataFrame:
-    """Okapi BM25 of every (query, document) pair sharing at least one term.
-
-    Documents are tokenised into a postings table (doc, term, tf, len); query
-    terms are joined to postings on the term and summed per (query, doc).  N and
-    the mean length are two scalars computed by one aggregate.
-    """
-    toks = docs.select(doc_id, F.filter(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), "\\s+"),
-                                        lambda t: t != "").alias("_tok"))
-    toks = toks.withColumn("_len", F.size("_tok"))
-    stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg("_len").alias("avglen")).first()
-    n_docs, avglen = stats["n"], stats["avglen"] or 0.0
-    postings = (toks.select(doc_id, "_len", F.explode("_tok").alias("term"))
-                .groupBy(doc_id, "term", "_len").agg(F.count(F.lit(1)).alias("tf")))
-    dfreq = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighted = postings.join(dfreq, "term").select(doc_id, "term", "tf", "_len", idf.alias("idf"))
-    qterms = queries.select(query_col, F.explode(whitespace_terms(F.col(query_col))).alias("term"))
-    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("_len") / F.lit(avglen if avglen else 1.0))
-    part = F.col("idf") * F.col("tf") * F.lit(k1 + 1.0) / (F.col("tf") + norm)
-    return (qterms.join(weighted, "term").groupBy(query_col, doc_id).agg(F.sum(part).alias("bm25")))
-
-
 def rank_by_tag(catalog: DataFrame, k: int = 10) -> DataFrame:
     """Titles carrying each weighted tag, best ``k`` by the tag's weight (then popularity, then id)."""
     tags = catalog.select("objid", "obj_hot_score", F.explode("tag_score").alias("t"))

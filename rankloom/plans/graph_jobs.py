@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint, read_table, run_dir
@@ -31,6 +31,36 @@ def property_graph(edges: DataFrame, catalog: DataFrame, default_name: str = "un
     return ids.join(names, "objid", "left").select("objid", F.coalesce("name", F.lit(default_name)).alias("name"))
 
 
+def filter_graph(vertices: DataFrame, edges: DataFrame, vertex_rule: Column | None = None,
+                 edge_rule: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The part of a graph that two rules keep: vertices (``objid``) and the edges (``src``, ``dst``) between them.
+
+    An edge needs both of its ends, so those that lead to a dropped or unknown vertex go too.
+    """
+    kept = vertices if vertex_rule is None else vertices.where(vertex_rule)
+    ids = kept.select("objid").distinct()
+    inner = edges if edge_rule is None else edges.where(edge_rule)
+    for end in ("src", "dst"):
+        inner = inner.join(ids.withColumnRenamed("objid", end), end, "left_semi")
+    return kept, inner.select(edges.columns)
+
+
+def coview_backward_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps from a title of the catalog back to one with a smaller id, and how often they were made."""
+    edges = coview_edges(read_table(spark, data_dir, "ratings"))
+    titles = property_graph(edges, read_table(spark, data_dir, "catalog"))
+    _, steps = filter_graph(titles, edges, F.col("name") != "unknown", F.col("src") > F.col("dst"))
+    return steps.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_views"))
+
+
+COVIEW_BACKWARD_STEPS_SQL = """
+WITH steps AS (SELECT lag(item_id) OVER (PARTITION BY user_id ORDER BY rated_at, item_id) AS src, item_id AS dst FROM ratings),
+named AS (SELECT objid FROM catalog WHERE objname IS NOT NULL AND trim(objname) <> 'unknown')
+SELECT src, dst, count(*) AS n_views FROM steps
+WHERE src > dst AND src IN (SELECT objid FROM named) AND dst IN (SELECT objid FROM named) GROUP BY ALL
+"""
+
+
 def coview_graph_degrees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """In- and out-degrees of the co-view graph, down-edges, and the most co-viewed title."""
     edges = coview_edges(read_table(spark, data_dir, "ratings"))

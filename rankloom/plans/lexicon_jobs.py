@@ -6,7 +6,7 @@ import re
 import sys
 import unicodedata
 from itertools import pairwise
-from operator import ne
+from operator import eq, ne
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.grades import blended_grade
-from ..functions.text import HAN_RANGE, keep_han, normalize_key
+from ..functions.text import HAN_RANGE, keep_han, normalize_key, tokenize
 from ..operators import ranking as R
 from ..session import read_table
-from .text_jobs import description_token_rows
 
 # Python workers need not have this package installed: its functions travel with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,12 +32,15 @@ def _marked_ngrams(word: str, n: int) -> list[tuple[str, ...]]:
 def ngram_similarity_value(source: str | None, target: str | None, n: int = 2) -> float | None:
     """Kondrak's n-gram similarity in [0, 1]: one minus the n-gram edit distance over the longer length.
 
-    Replacing an n-gram costs the share of its letters that differ; a null gives null.
+    Replacing an n-gram costs the share of its letters that differ.  Where a text has no whole n-gram, the
+    places with equal letters count instead.  A null gives null.
     """
     if source is None or target is None:
         return None
     if not source and not target:
         return 1.0
+    if min(len(source), len(target)) < n:
+        return sum(map(eq, source, target)) / max(len(source), len(target))
     across = _marked_ngrams(target, n)
     distances = list(range(len(across) + 1))
     for gram in _marked_ngrams(source, n):
@@ -172,12 +174,38 @@ def blended_grade_samples(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("keyid", "mediaid", "key", "title", "clicks", "title_score", blended_grade("clicks", "title_score").alias("grade")))
 
 
+def title_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each search key fits each title shown for it, in two variants for grading click samples.
+
+    Ten times the n-gram similarity of key and initials, plus, for every word whose initials are the key, 20 over the
+    title's length.  ``score`` rounds down and takes the whole title's length, ``score_han`` rounds up and
+    takes that of its Han characters.  Titles without any score 0.
+    """
+    syllables = read_table(spark, data_dir, "han_syllables")
+    pairs = (read_table(spark, data_dir, "search_samples").where("title is not null")
+             .select(normalize_key(F.col("srcsearchkey")).alias("key"), "title").distinct())
+    words = segmented(keep_han("title"), read_table(spark, data_dir, "lexicon"))["words"]
+    known = pairs.select("key", "title", F.length("title").alias("whole"), keep_han("title").alias("han"), words.alias("words"))
+    known = known.withColumn("han_length", F.length("han")).withColumn("short", initials(F.col("han"), syllables)).withColumn(
+        "similarity", F.when(F.col("han") != "", ngram_similarity(F.coalesce("key", F.lit("")), F.col("short"))).otherwise(0.0))
+    # The distance is a number of halves, so the similarity is a fraction that can be rounded exactly.
+    longer = 2 * F.greatest(F.length(F.coalesce("key", F.lit(""))), F.length("short"))
+    tenfold = 10 * (longer - F.round((1 - F.col("similarity")) * longer).cast("int"))
+    named = F.size(F.filter("words", lambda w: initials(w, syllables) == F.col("key")))
+
+    def graded(similar: Column, length: str) -> Column:
+        return F.when(F.col("han") != "", similar + named * F.floor(F.lit(20) / F.col(length))).otherwise(0).cast("int")
+
+    return known.select("key", "title", "similarity", graded(F.floor(tenfold / longer), "whole").alias("score"),
+                        graded(F.ceil(tenfold / longer), "han_length").alias("score_han"))
+
+
 # ---------------------------------------------------------------- token normalisation
 
-# Suffix rules (suffix, replacement), tried longest first; applied to tokens of at least 5 characters.
+# Suffix rules (suffix, replacement) without accents, tried longest first; applied to tokens of at least 5 characters.
 SUFFIX_RULES = [("issements", ""), ("issement", ""), ("atrices", ""), ("atrice", ""), ("ations", ""),
                 ("ation", ""), ("ements", ""), ("ement", ""), ("euses", ""), ("euse", ""), ("ances", ""),
-                ("ance", ""), ("ences", ""), ("ence", ""), ("ités", ""), ("ité", ""), ("ives", ""), ("ive", ""),
+                ("ance", ""), ("ences", ""), ("ence", ""), ("ites", ""), ("ite", ""), ("ives", ""), ("ive", ""),
                 ("eaux", "eau"), ("aux", "al"), ("ing", ""), ("ies", "y"), ("es", ""), ("s", "")]
 
 
@@ -199,8 +227,12 @@ def stem(token: Column, rules=SUFFIX_RULES, min_len: int = 5) -> Column:
     return expr.otherwise(token)
 
 
+def normalized_tokens(text: Column) -> Column:
+    """Tokens of a text without accents and suffixes; accents go first, because a token ends at any letter outside a-z."""
+    return F.transform(tokenize(strip_accents(text)), lambda token: stem(token))
+
+
 def token_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description tokens with accents removed and suffixes stemmed (Han tokens pass through unchanged)."""
-    rows = description_token_rows(spark, data_dir)
-    norm = F.transform("tokens", lambda t: stem(strip_accents(t)))
-    return rows.select("objid", "tokens", norm.alias("normalized"))
+    described = read_table(spark, data_dir, "catalog").where("description is not null")
+    return described.select("objid", tokenize("description").alias("tokens"), normalized_tokens(F.col("description")).alias("normalized"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import normalize_key
+from ..functions.text import normalize_key, tokenize, whitespace_terms
 from ..operators import ranking as R
 from ..operators import search as S
 from ..operators.relational import dense_index, top_k
+from ..operators.text_search import build_index, search, search_fields
 from ..session import read_table, run_dir
 from ..sources.candidates import format_candidates, read_row_dump
 from ..sources.impressions import logged_queries, parse_hits
@@ -39,11 +40,21 @@ def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_bm25(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Top 20 catalog titles per logged query text by Okapi BM25 on the romanised title."""
-    queries = logged_queries(read_table(spark, data_dir, "impression_logs"))
-    docs = read_table(spark, data_dir, "catalog").select("objid", F.col("objname_py").alias("text"))
-    scores = S.bm25(queries, docs).where(F.col("bm25") > 0)
-    ranked = top_k(scores, "query", [F.col("bm25").desc(), F.col("objid")], k, "hit_rank")
-    return ranked.select("query", "hit_rank", "objid", "bm25")
+    queries = logged_queries(read_table(spark, data_dir, "impression_logs")).select("query", whitespace_terms("query").alias("terms"))
+    words = F.filter(F.split(F.lower("objname_py"), "\\s+"), lambda t: t != "")
+    docs = read_table(spark, data_dir, "catalog").select(F.col("objid").alias("doc"), words.alias("tokens"))
+    return search(queries, build_index(docs, k)).select("query", "hit_rank", F.col("doc").alias("objid"), F.col("score").alias("bm25"))
+
+
+def multi_field_search(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The 20 best titles for every tag as a query, each by its best-matching field: title, tags or description."""
+    catalog = read_table(spark, data_dir, "catalog")
+    texts = {"objname": F.col("objname"), "taga": F.array_join("taga", " "), "description": F.col("description")}
+    indexes = {field: build_index(catalog.select(F.col("objid").alias("doc"), tokenize(text).alias("tokens")), k, decimals=6)
+               for field, text in texts.items()}
+    tags = catalog.select(F.explode("taga").alias("query")).where("query is not null").distinct()
+    hits = search_fields(tags.select("query", F.array_distinct(tokenize("query")).alias("terms")), indexes)
+    return hits.select("query", "hit_rank", F.col("doc").alias("objid"), "best_field", "best_score")
 
 
 def tag_ranked_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,3 +323,30 @@ SELECT pos, count(*) AS impressions, CAST(sum(CASE WHEN objid = clicked_objid TH
        sum(CASE WHEN objid = clicked_objid THEN 1 ELSE 0 END) / count(*) AS ctr
 FROM hits GROUP BY pos
 """
+
+#: Tokens as ``tokenize`` cuts them, then BM25 of every tag and title in each of three fields.
+MULTI_FIELD_SEARCH_SQL = """
+WITH texts AS (
+  SELECT 'q' AS field, query AS id, query AS text FROM (SELECT DISTINCT unnest(taga) AS query FROM catalog) WHERE query IS NOT NULL
+  UNION ALL SELECT 'objname', objid::VARCHAR, objname FROM catalog
+  UNION ALL SELECT 'taga', objid::VARCHAR, array_to_string(taga, ' ') FROM catalog
+  UNION ALL SELECT 'description', objid::VARCHAR, description FROM catalog),
+runs AS (SELECT field, id, regexp_extract_all(lower(regexp_replace(coalesce(text, ''), '[^A-Za-z0-9_\\s+\\-一-龥]', '', 'g')), '[a-z0-9]+|[一-龥]+') AS runs FROM texts),
+pieces AS (
+  SELECT field, id, flatten(list_transform(runs, lambda x: CASE WHEN regexp_matches(x, '^[一-龥]') AND length(x) >= 2
+    THEN list_transform(range(1, length(x)), lambda i: substr(x, i, 2)) ELSE [x] END)) AS p FROM runs),
+toks AS (SELECT field, id, list_filter(p, lambda x: length(x) > 1 AND NOT regexp_matches(x, '^[0-9]+$')) AS tok FROM pieces),
+d AS (SELECT field, id::BIGINT AS objid, tok, len(tok) AS ln FROM toks WHERE field <> 'q'),
+st AS (SELECT field, count(*) AS n, avg(ln) AS avglen FROM d GROUP BY field),
+p AS (SELECT field, objid, term, ln, count(*) AS tf FROM (SELECT field, objid, ln, unnest(tok) AS term FROM d) GROUP BY ALL),
+df AS (SELECT field, term, count(*) AS df FROM p GROUP BY ALL),
+parts AS (
+  SELECT field, objid, term, ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * ln / avglen)) AS part
+  FROM p JOIN df USING (field, term) JOIN st USING (field)),
+qt AS (SELECT DISTINCT id AS query, unnest(tok) AS term FROM toks WHERE field = 'q'),
+s AS (SELECT query, objid, field, round(sum(part), 6) AS score FROM qt JOIN parts USING (term) GROUP BY ALL),
+best AS (
+  SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY query, objid ORDER BY score DESC, list_position(['objname', 'taga', 'description'], field)) = 1)
+SELECT query, row_number() OVER (PARTITION BY query ORDER BY score DESC, objid)::INT AS hit_rank, objid, field AS best_field, score AS best_score
+FROM best QUALIFY hit_rank <= 20
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import parse_utc, utc_year
+from ..functions.sql import register_functions
 from ..operators import stats as ST
 from ..operators.relational import dense_index
 from ..session import read_table
@@ -20,6 +22,21 @@ TEST_SHARE = 0.2
 FREQUENT_SUPPORT = 0.3
 
 
+#: Titles, mean description length and mean year weight per category, over the view ``titles``.
+CATEGORY_REPORT = """
+SELECT category_name, count(*) AS titles, avg(text_length(description)) AS mean_length, avg(year_weight(published)) AS mean_year_weight
+FROM titles GROUP BY category_name
+"""
+
+
+def sql_function_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A report in SQL text that calls the library's own functions."""
+    register_functions(spark)
+    titles = read_table(spark, data_dir, "catalog")
+    titles.withColumn("published", utc_year(parse_utc(F.col("pubdate")))).createOrReplaceTempView("titles")
+    return spark.sql(CATEGORY_REPORT)
+
+
 def sample_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distinct values, mean, stddev, extremes and arg-max title of the click-sample numerics."""
     return ST.profile(read_table(spark, data_dir, "search_samples"), SAMPLE_NUMERIC, "mediaid")
@@ -235,3 +252,9 @@ SELECT a.category_id AS cat_a, b.category_id AS cat_b,
        CASE WHEN stddev_pop(a.c) > 0 AND stddev_pop(b.c) > 0 THEN corr(a.c, b.c) END AS pearson
 FROM v a JOIN v b ON a.d = b.d AND a.category_id > b.category_id GROUP BY ALL
 """
+
+SQL_FUNCTION_REPORT_SQL = """
+SELECT category_name, count(*) AS titles, avg(length(description)) AS mean_length,
+       avg(1 / (1 + exp(5 - 10 * (year(try_strptime(pubdate, '%Y-%m-%d %H:%M:%S')) - 1950) / 68.0))) AS mean_year_weight
+FROM catalog GROUP BY category_name
+"""

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rankloom.operators.similarity import cosine_neighbours
 from rankloom.plans import graph_jobs as G
@@ -21,6 +22,7 @@ CASES = [
     (J, "user_cosine_neighbours", J.USER_COSINE_NEIGHBOURS_SQL),
     (J, "item_cosine_neighbours", J.ITEM_COSINE_NEIGHBOURS_SQL),
     (G, "coview_graph_degrees", G.COVIEW_GRAPH_DEGREES_SQL),
+    (G, "coview_backward_steps", G.COVIEW_BACKWARD_STEPS_SQL),
 ]
 
 
@@ -130,3 +132,14 @@ def test_sequences_support(spark, sf):
     con = duck(sf)
     n = con.execute("SELECT count(DISTINCT user_id) FROM ratings").fetchone()[0]
     assert rows and all(r.freq / n >= 0.5 and sum(len(s) for s in r.sequence) <= 5 for r in rows)
+
+
+def test_dropped_vertices_take_their_edges_along(spark):
+    vertices = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None)], "objid long, name string")
+    edges = spark.createDataFrame([(1, 3, 5), (3, 1, 1), (1, 2, 5), (2, 3, 5), (1, 9, 5), (9, 9, 5), (3, 3, 5), (None, 1, 5), (4, 1, 5)],
+                                  "src long, dst long, weight int")
+    kept, inner = G.filter_graph(vertices, edges, F.col("name") == "a", F.col("weight") > 2)
+    assert sorted(r.objid for r in kept.collect()) == [1, 3]
+    assert sorted(tuple(r) for r in inner.collect()) == [(1, 3, 5), (3, 3, 5)]
+    _, whole = G.filter_graph(vertices, edges)
+    assert sorted((r.src, r.dst) for r in whole.collect()) == [(1, 2), (1, 3), (2, 3), (3, 1), (3, 3), (4, 1)]

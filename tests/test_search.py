@@ -13,6 +13,7 @@ CASES = [
     ("highlight_markup", J.HIGHLIGHT_MARKUP_SQL),
     ("search_result_pages", J.SEARCH_RESULT_PAGES_SQL),
     ("catalog_bm25", J.CATALOG_BM25_SQL),
+    ("multi_field_search", J.MULTI_FIELD_SEARCH_SQL),
     ("tag_ranked_titles", J.TAG_RANKED_TITLES_SQL),
     ("impression_hits", J.IMPRESSION_HITS_OUT_SQL),
     ("impression_click_labels", J.IMPRESSION_CLICK_LABELS_SQL),

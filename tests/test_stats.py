@@ -19,6 +19,7 @@ CASES = [
     ("regression_metrics", J.REGRESSION_METRICS_SQL),
     ("roc_curve", J.ROC_CURVE_SQL),
     ("sample_profile", J.SAMPLE_PROFILE_SQL),
+    ("sql_function_report", J.SQL_FUNCTION_REPORT_SQL),
     ("category_day_correlations", J.CATEGORY_DAY_CORRELATIONS_SQL),
     ("ranking_vector_summary", ranking_jobs.RANKING_LINES_SQL + J.RANKING_VECTOR_SUMMARY_SQL_TAIL),
 ]
