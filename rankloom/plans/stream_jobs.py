@@ -36,9 +36,8 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _windows(spark, data_dir, name, size, slide=None):
     out = decoded_messages(spark, data_dir)
-    M.close_stream(spark, out)
-    M.run_window_counts(spark, f"{out}/{{decoded,heartbeat}}/batch=*", out, f"{out}/_checkpoints/{name}", size, slide)
-    return spark.read.parquet(f"{out}/counts").drop("batch")
+    M.run_window_counts(spark, f"{out}/decoded", out, f"{out}/_checkpoints/{name}", size, slide)
+    return M.window_counts(spark, out, size, slide)
 
 
 def site_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +53,8 @@ def site_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's visits grouped into sessions that end after half an hour without a visit."""
     out = decoded_messages(spark, data_dir)
-    M.close_stream(spark, out)
-    M.run_sessions(spark, f"{out}/{{decoded,heartbeat}}/batch=*", out, f"{out}/_checkpoints/sessions")
-    return spark.read.parquet(f"{out}/sessions").drop("batch")
+    M.run_sessions(spark, f"{out}/decoded", out, f"{out}/_checkpoints/sessions")
+    return M.sessions(spark, out)
 
 
 def ip_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,50 +113,65 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
 
 
-def close_stream(spark: SparkSession, out: str) -> None:
-    """End a bounded replay with a heartbeat: a row with nothing but a time, later than any window still open.
-
-    It lies beside the decoded table and is written after it, so it is read last.
-    """
-    last = decoded_table(spark, out).agg((F.max("event_ts") + F.expr("INTERVAL 1 DAY")).alias("event_ts"))
-    empty = [F.lit(None).cast(f.dataType).alias(f.name) if f.name != "event_ts" else F.col("event_ts")
-             for f in decoded_table(spark, out).schema]
-    last.select(*empty).write.mode("overwrite").parquet(f"{out}/heartbeat/batch=0")
+def _counted(visits: DataFrame, size: str, slide: str | None) -> DataFrame:
+    window = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
+    return visits.groupBy(window.alias("w"), "site").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("w.start").alias("window_start"), "site", "n")
 
 
-def run_window_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      size: str, slide: str | None = None) -> None:
+def run_window_counts(spark: SparkSession, source: str, out: str, checkpoint: str, size: str, slide: str | None = None) -> None:
     """Event-time window counts per site over the decoded stream at ``source``.
 
     A window is written once, when the stream's event time has passed its end by the
-    lateness allowance; then its state is dropped.
+    lateness allowance; then its state is dropped.  Windows that later messages can still reach stay in the checkpoint.
     """
     timed = decoded_stream(spark, source).where(F.col("event_ts").isNotNull()).withWatermark("event_ts", LATENESS)
-    win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
-    # A heartbeat has no offset.  Its window is dropped after counting: a filter on its columns would hide it from the watermark.
-    counts = timed.groupBy(win.alias("w"), "site").agg(F.count("koffset").alias("n")).where("n > 0").select(
-        F.col("w.start").alias("window_start"), "site", "n")
-    q = (counts.writeStream.outputMode("append").foreachBatch(_batch_writer(out, "counts"))
+    q = (_counted(timed, size, slide).writeStream.outputMode("append").foreachBatch(_batch_writer(out, "counts"))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def window_counts(spark: SparkSession, out: str, size: str, slide: str | None = None) -> DataFrame:
+    """Counts of all windows so far: the written ones, and the open ones counted from the decoded messages.
+
+    Windows are written in order of time, so the open ones are those after the last that was written.
+    """
+    written = spark.read.parquet(f"{out}/counts").drop("batch")
+    last = written.agg(F.max(F.unix_micros("window_start"))).first()[0]
+    visits = decoded_table(spark, out).where(F.col("event_ts").isNotNull())
+    if last is None:
+        return _counted(visits, size, slide)
+    after = F.timestamp_micros(F.lit(last))
+    return written.unionByName(_counted(visits.where(F.col("event_ts") > after), size, slide).where(F.col("window_start") > after))
+
+
+def _grouped_visits(visits: DataFrame, pause: str) -> DataFrame:
+    """Visits by client, cut where a pause lies between two; a visit after exactly that pause begins a new session."""
+    return visits.groupBy(F.session_window("event_ts", f"{pause} -1 microseconds").alias("w"), "ip").agg(
+        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("last_visit"), F.count(F.lit(1)).alias("visits"),
+        F.size(F.collect_set("site")).cast("long").alias("sites")).drop("w")
+
+
 def run_sessions(spark: SparkSession, source: str, out: str, checkpoint: str, pause: str = "30 minutes") -> None:
-    """Visits of each client over the decoded stream at ``source``, grouped into sessions that end with a pause.
+    """Sessions of each client over the decoded stream at ``source``.
 
-    A visit after exactly that pause begins a new session.  A session is written once, when no visit within the
-    lateness allowance can still reach it.
+    A session is written once, when no visit within the lateness allowance can still reach it.
     """
     timed = decoded_stream(spark, source).where(F.col("event_ts").isNotNull()).withWatermark("event_ts", LATENESS)
-    sessions = timed.groupBy(F.session_window("event_ts", f"{pause} -1 microseconds").alias("w"), "ip").agg(
-        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("last_visit"), F.count("koffset").alias("visits"),
-        F.size(F.collect_set("site")).cast("long").alias("sites"))
-    q = (sessions.where("visits > 0").select("ip", "session_start", "last_visit", "visits", "sites")
-         .writeStream.outputMode("append").foreachBatch(_batch_writer(out, "sessions"))
+    q = (_grouped_visits(timed, pause).writeStream.outputMode("append").foreachBatch(_batch_writer(out, "sessions"))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def sessions(spark: SparkSession, out: str, pause: str = "30 minutes") -> DataFrame:
+    """All sessions so far: the written ones, and each client's visits after them."""
+    written = spark.read.parquet(f"{out}/sessions").drop("batch")
+    ended = written.groupBy(F.col("ip").alias("client")).agg(F.max("last_visit").alias("ended"))
+    visits = decoded_table(spark, out).where(F.col("event_ts").isNotNull())
+    later = visits.join(ended, F.col("ip").eqNullSafe(F.col("client")), "left").where(F.col("ended").isNull() | (F.col("event_ts") > F.col("ended")))
+    return written.unionByName(_grouped_visits(later.select("ip", "site", "event_ts"), pause).select(written.columns))
+
+
 def run_running_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     """Running visit count and first/last arrival per decoded client IP (update mode)."""
     decoded = decoded_stream(spark, source)

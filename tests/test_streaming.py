@@ -56,9 +56,27 @@ def test_no_message_is_lost_whatever_the_order_of_files(spark, sf, tmp_path):
     out = str(tmp_path / "out")
     M.run_decode(spark, str(tmp_path / "in"), out, f"{out}/_checkpoints", max_files=2)
     assert_matches_sql(M.decoded_table(spark, out), J.MESSAGE_DECODE_SQL, sf)
-    M.close_stream(spark, out)
-    M.run_window_counts(spark, f"{out}/{{decoded,heartbeat}}/batch=*", out, f"{out}/_checkpoints/w", "1 minute")
-    assert_matches_sql(spark.read.parquet(f"{out}/counts").drop("batch"), J.SITE_WINDOW_COUNTS_SQL, sf)
+    M.run_window_counts(spark, f"{out}/decoded", out, f"{out}/_checkpoints/w", "1 minute")
+    assert_matches_sql(M.window_counts(spark, out, "1 minute"), J.SITE_WINDOW_COUNTS_SQL, sf)
+
+
+def test_restarted_windows_and_sessions_count_every_message(spark, sf, tmp_path):
+    """Three parts in order of arrival, with a restart before each; windows and sessions reach over the cuts."""
+    table = spark.read.parquet(f"{sf}/site_messages.parquet")
+    parts = table.withColumn("part", F.ntile(3).over(Window.orderBy("arrival_ts", "kpartition", "koffset"))).persist()
+    out, written = str(tmp_path / "out"), []
+    for part in (1, 2, 3):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(str(tmp_path / f"in/file={part}"))
+        M.run_decode(spark, str(tmp_path / "in"), out, f"{out}/_checkpoints")
+        M.run_window_counts(spark, f"{out}/decoded", out, f"{out}/_checkpoints/w", "1 minute")
+        M.run_sessions(spark, f"{out}/decoded", out, f"{out}/_checkpoints/s")
+        timed = M.decoded_table(spark, out).where("event_ts is not null").count()
+        assert M.window_counts(spark, out, "1 minute").agg(F.sum("n")).first()[0] == timed
+        assert M.sessions(spark, out).agg(F.sum("visits")).first()[0] == timed
+        written.append(spark.read.parquet(f"{out}/counts").count())
+    assert 0 < written[0] < written[1] < written[2]  # the stream itself writes what is final, more with every part
+    assert_matches_sql(M.window_counts(spark, out, "1 minute"), J.SITE_WINDOW_COUNTS_SQL, sf)
+    assert_matches_sql(M.sessions(spark, out), J.VISITOR_SESSIONS_SQL, sf)
 
 
 def test_sessions_end_with_a_whole_pause(spark, tmp_path):
