@@ -31,21 +31,19 @@ def _with_offsets(df: DataFrame, name: str) -> DataFrame:
     return tagged.withColumn(name, (F.element_at(mapping, part) + local).cast("long")).drop("_mid")
 
 
-def file_order_index(df: DataFrame, block: str, name: str = "j") -> DataFrame:
+def file_order_index(df: DataFrame, block: str, row: str, name: str = "j") -> DataFrame:
     """Row numbers 0..n-1 in file order: by file name, then by place in the file.
 
-    Apply it to a ``spark.read`` result, possibly filtered or projected but not
-    shuffled.  ``block`` is a column with the path and start of the file part that a
-    row was read from (see ``file_block``); rows of a part are read in order.  The running sum is over file
-    parts, not rows.  The column is dropped.
+    ``block`` holds the path and start of the file part that a row was read from (see ``file_block``) and ``row`` its
+    ``monotonically_increasing_id`` when only the rows to number were left.  The running sum is over file
+    parts, not rows.  Both columns are dropped.
     """
-    tagged = df.withColumn("_row", F.monotonically_increasing_id())
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (tagged.groupBy(F.col(block).alias("_block")).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    parts = (df.groupBy(F.col(block).alias("_block")).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_first"))
              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
-    return (tagged.join(parts, F.col(block) == F.col("_block"))
-            .withColumn(name, F.col("_before") + F.col("_row") - F.col("_first"))
-            .drop(block, "_block", "_row", "_n", "_first", "_before"))
+    return (df.join(parts, F.col(block) == F.col("_block"))
+            .withColumn(name, F.col("_before") + F.col(row) - F.col("_first"))
+            .drop(block, row, "_block", "_n", "_first", "_before"))
 
 
 def file_block() -> Column:

@@ -7,92 +7,71 @@ query id does not parse to a rejects table; writing produces the same format
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import file_block, file_order_index
+from ..session import read_table, stored
 
 
-def parse_ranking_lines(lines: DataFrame, line_col: str = "line", width: int | None = None,
-                        keep: list[str] | None = None, least_width: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Parse ranking text lines; returns ``(rows, rejects)``.
+def line_heads(lines: DataFrame) -> DataFrame:
+    """Usable lines with their ``label``, ``qid``, text before a comment (``body``) and comment (``doc_ref``).
 
-    Blank lines and lines starting with '#' are skipped.  A later ' #' starts a
-    comment, returned trimmed as ``doc_ref``.  The rest splits on runs of spaces
-    into the integer label, ``qid:Q``, an optional ``rank:R`` and ``i:v`` pairs;
-    a pair that does not parse is skipped and counted in ``bad_pairs``; the
-    first valid pair of a repeated index wins.  ``features`` is a dense array of
-    ``width`` doubles (absent = 0); by default the width is the largest index seen,
-    and ``least_width`` at least.
-    Lines whose label or qid does not parse go to ``rejects`` with the raw text.
+    Blank lines and lines starting with '#' are skipped; a later ' #' starts a comment.  Label and qid are null where
+    they do not parse.  Other columns stay.
     """
-    keep = keep or []
-    t = F.trim(F.col(line_col))
-    body_text = F.when(F.instr(t, " #") > 0, F.substring_index(t, " #", 1)).otherwise(t)
-    doc_ref = F.when(F.instr(t, " #") > 0,
-                     F.trim(F.expr(f"substr(trim({line_col}), instr(trim({line_col}), ' #') + 2)")))
-    usable = lines.where((t != "") & ~t.startswith("#"))
-    toks = usable.select(
-        *keep, F.col(line_col).alias("_raw"), doc_ref.alias("doc_ref"),
-        F.split(F.trim(body_text), " +").alias("_t"),
-    )
-    has_rank = F.coalesce(F.get(F.col("_t"), 2).startswith("rank:"), F.lit(False))
-    parsed = toks.select(
-        *keep, "_raw", "doc_ref",
-        F.expr("try_cast(_t[0] as int)").alias("label"),
-        F.when(F.get(F.col("_t"), 1).startswith("qid:"),
-               F.expr("try_cast(substr(_t[1], 5) as bigint)")).alias("qid"),
-        F.when(has_rank, F.expr("try_cast(substr(_t[2], 6) as int)")).alias("rank"),
-        F.when(has_rank, F.expr("slice(_t, 4, greatest(size(_t) - 3, 0))"))
-         .otherwise(F.expr("slice(_t, 3, greatest(size(_t) - 2, 0))")).alias("_p"),
-        (has_rank & F.expr("try_cast(substr(_t[2], 6) as int) is null")).alias("_bad_rank"),
-    )
-    # Each pair is "i:v"; anything else yields nulls and counts as a bad pair.
-    parsed = parsed.withColumn("_pp", F.expr(
-        "transform(_p, x -> named_struct("
-        "'i', if(instr(x, ':') > 0, try_cast(substring_index(x, ':', 1) as int), null), "
-        "'v', if(instr(x, ':') > 0, try_cast(substr(x, instr(x, ':') + 1) as double), null)))"))
-    parsed = parsed.withColumn("_ok", F.filter("_pp", lambda x: x["i"].isNotNull() & (x["i"] >= 1) & x["v"].isNotNull()))
-    parsed = parsed.withColumn(
-        "bad_pairs", (F.size("_pp") - F.size("_ok") + F.col("_bad_rank").cast("int")).cast("int"))
-    good = parsed.where(F.col("label").isNotNull() & F.col("qid").isNotNull())
-    rejects = parsed.where(F.col("label").isNull() | F.col("qid").isNull()).select(*keep, F.col("_raw").alias("line"))
-    if width is None:
-        width = good.select(F.max(F.aggregate("_ok", F.lit(0), lambda a, x: F.greatest(a, x["i"])))).first()[0] or 0
-        width = max(width, least_width)
-    feats = F.transform(
-        F.sequence(F.lit(1), F.lit(max(width, 1))),
-        lambda k: F.coalesce(F.get(F.filter("_ok", lambda x: x["i"] == k), 0)["v"], F.lit(0.0)),
-    )
-    if width == 0:
-        feats = F.array().cast("array<double>")
-    rows = good.select(*keep, "qid", "rank", "label", feats.alias("features"), "bad_pairs", "doc_ref")
-    return rows, rejects
-
-
-def ranking_samples(spark, data_dir: str, width: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parsed ``ranking_lines`` of a data folder with ``j``, the 0-based number of each parsed row
-    in file line order (skipped and rejected lines take no number).
-
-    Samples have 20 features, or as many as the largest index in the lines.
-
-    The parsed rows are materialised once as a checkpoint in the shared folder:
-    every ranking job runs several actions over them, and text parsing is the
-    costly part.  When the file arrives in fewer partitions than the cluster
-    has cores, the rows are spread out first (line numbers are already fixed).
+    text = F.trim("line")
+    comment = F.instr(text, " #")
+    body = F.trim(F.when(comment > 0, F.substring_index(text, " #", 1)).otherwise(text))
+    doc_ref = F.when(comment > 0, F.trim(F.substr(text, comment + 2)))
+    heads = lines.where((text != "") & ~text.startswith("#")).select("*", body.alias("body"), doc_ref.alias("doc_ref"))
+    first = F.split("body", " +", 3)
+    return heads.select("*", F.get(first, 0).try_cast("int").alias("label"),
+                        F.when(F.get(first, 1).startswith("qid:"), F.substr(F.get(first, 1), F.lit(5)).try_cast("bigint")).alias("qid"))
+
+
+def parse_pairs(heads: DataFrame) -> DataFrame:
+    """Lines with ``rank``, ``features`` and ``bad_pairs`` in place of their text.
+
+    After label and qid come an optional ``rank:R`` and ``i:v`` pairs.  A pair that does not parse is skipped and counted
+    in ``bad_pairs``; the first valid pair of a repeated index wins.  ``features`` is dense up to the line's
+    largest index (absent = 0).
+    """
+    tokens = heads.withColumn("_t", F.split("body", " +")).drop("line", "body")
+    ranked = F.coalesce(F.get("_t", 2).startswith("rank:"), F.lit(False))
+    rank = F.when(ranked, F.substr(F.get("_t", 2), F.lit(6)).try_cast("int"))
+    pairs = F.slice("_t", F.when(ranked, 4).otherwise(3), F.size("_t"))
+    split = tokens.select("*", rank.alias("rank"), (ranked & rank.isNull()).cast("int").alias("_bad_rank"), F.transform(
+        pairs, lambda x: F.when(F.instr(x, ":") > 0, F.struct(
+            F.substring_index(x, ":", 1).try_cast("int").alias("i"), F.substr(x, F.instr(x, ":") + 1).try_cast("double").alias("v")))).alias("_p"))
+    valid = split.withColumn("_ok", F.filter("_p", lambda x: (x["i"] >= 1) & x["v"].isNotNull()))
+    widest = F.coalesce(F.array_max(F.transform("_ok", lambda x: x["i"])), F.lit(0))
+    features = F.when(widest > 0, F.transform(F.sequence(F.lit(1), F.greatest(widest, F.lit(1))), lambda k: F.coalesce(
+        F.get(F.filter("_ok", lambda x: x["i"] == k), 0)["v"], F.lit(0.0)))).otherwise(F.array().cast("array<double>"))
+    bad = (F.size("_p") - F.size("_ok") + F.col("_bad_rank")).cast("int")
+    return valid.select("*", features.alias("features"), bad.alias("bad_pairs")).drop("_t", "_p", "_ok", "_bad_rank")
+
+
+def ranking_samples(spark: SparkSession, data_dir: str, width: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``ranking_lines`` and the lines whose label or qid does not parse.
+
+    Rows have ``j``, their 0-based number in file line order (skipped and rejected lines take none), qid, rank, label,
+    features, bad_pairs and doc_ref.  They have ``width`` features: 20, or as many as the largest index in the lines.
+
+    Every line is parsed once, by all cores, and kept as a table in the shared folder; width and numbers come from that.
     """
-    from ..session import checkpoint, read_table
-    lines = read_table(spark, data_dir, "ranking_lines").select("line", file_block().alias("_at"))
-    if width is None:  # looking for the widest line needs no order, so all cores share it
-        spread = parse_ranking_lines(lines.select("line").repartition(spark.sparkContext.defaultParallelism), least_width=20)[0]
-        first = spread.select(F.size("features")).first()
-        width = first[0] if first else 20
-    rows, rejects = parse_ranking_lines(lines, width=width, keep=["_at"])
-    rows, rejects = file_order_index(rows, "_at", "j"), rejects.drop("_at")
+    heads = line_heads(read_table(spark, data_dir, "ranking_lines").select("line", file_block().alias("_at")))
+    parses = F.col("label").isNotNull() & F.col("qid").isNotNull()
+    good = heads.where(parses).withColumn("_row", F.monotonically_increasing_id())
     parallelism = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    return checkpoint(rows), rejects
+    if good.rdd.getNumPartitions() < parallelism:
+        good = good.repartition(parallelism)
+    parsed = stored(parse_pairs(good), "ranking_samples")
+    if width is None:
+        width = max(20, parsed.agg(F.max(F.size("features"))).first()[0] or 0)
+    padded = F.slice(F.concat("features", F.array_repeat(F.lit(0.0), width)), 1, width)
+    rows = file_order_index(parsed.withColumn("features", padded), "_at", "_row", "j")
+    return rows.select("j", "qid", "rank", "label", "features", "bad_pairs", "doc_ref"), heads.where(~parses).select("line")
 
 
 def format_ranking_line(label, qid, features: list, rank=None) -> "F.Column":

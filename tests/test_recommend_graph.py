@@ -31,13 +31,24 @@ def test_job_matches_sql(spark, sf, mod, name, sql):
     assert_matches_sql(getattr(mod, name)(spark, sf), sql, sf)
 
 
-def test_cosine_blocks_do_not_change_result(spark):
-    rows = [(u, i, float((u * 7 + i * 3) % 5 + 1)) for u in range(40) for i in range(12) if (u + i) % 3 != 0]
-    df = spark.createDataFrame(rows, "u long, i long, r double")
-    one = {(r.u, r.nb_rank): (r.other_id, round(r.cosine, 9)) for r in cosine_neighbours(df, "u", "i", "r", 5).collect()}
-    many = {(r.u, r.nb_rank): (r.other_id, round(r.cosine, 9))
-            for r in cosine_neighbours(df, "u", "i", "r", 5, block_size=7).collect()}
-    assert one == many
+def test_neighbours_equal_comparing_all_pairs(spark):
+    """Vectors with a feature that all share, some rare ones, copies, and one that is alone."""
+    rng = np.random.default_rng(12)
+    vectors = np.zeros((250, 80))
+    for row in vectors[:240]:
+        row[0] = rng.integers(1, 6)
+        row[np.minimum((rng.pareto(0.7, int(rng.integers(1, 15))) + 1).astype(int), 78)] = rng.integers(1, 6)
+    vectors[240:249], vectors[249, 79] = vectors[3], 2
+    rows = [(u, i, float(v)) for u, row in enumerate(vectors.tolist()) for i, v in enumerate(row) if v]
+    found = defaultdict(list)
+    for r in cosine_neighbours(spark.createDataFrame(rows, "u long, i long, r double"), "u", "i", "r", 6).orderBy("u", "nb_rank").collect():
+        found[r.u].append((r.other_id, r.cosine))
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    for u in range(250):
+        cosines = units @ units[u]
+        order = [v for v in np.lexsort((np.arange(250), -cosines.round(12))) if v != u and cosines[v] > 0][:6]
+        assert [v for v, _ in found[u]] == order
+        assert [c for _, c in found[u]] == pytest.approx(cosines[order].tolist())
 
 
 def test_cosine_example(spark):
