@@ -9,6 +9,7 @@ whose bound lets them reach the nearest are compared exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.relational import top_k
+from .common import stored
 
 #: Errors beyond this many standard deviations are left to chance (about 6 in 100,000).
 _DEVIATIONS = 4.0
@@ -56,17 +58,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
             bits_per_dim: int = 4, vector_block: int = 8192, query_block: int = 1024) -> DataFrame:
     """The ``k`` vectors nearest to each query by cosine: (query_id, rank, id, score).
 
-    Every query meets every vector but those with its own id.  Both tables are dealt into blocks of
-    about the given sizes, and each pair of blocks is one task's work, which returns k rows per query;
-    the bounds are those of the block, so that no other task is waited for.  Scores are
-    cosines of the original vectors in double precision; ties go to the smaller id, and fewer than
-    k candidates are all returned.
+    Every query meets the code of every vector but those with its own id.  Codes and queries are dealt into
+    blocks of about the given sizes, and each pair of blocks is one task's work.  A task returns the vectors whose
+    estimates, with their error bounds, leave them a place among its k best; of these, the ones
+    that can be among the best of all blocks are looked up and compared in double precision.  Ties go to the
+    smaller id, and fewer than k candidates are all returned.
 
-    Vectors that are null, zero, of another length than the longest, or hold null or
-    non-finite components take no part.  Of rows that share an id one takes part.
+    Vectors that are null, zero, of another length than most (the longer, if two lengths are equally common), or hold
+    null or non-finite components take no part.  Of rows that share an id one takes part.
     """
-    dim = vectors.agg(F.max(F.size(vector_col))).first()[0]
-    dim = dim if dim and dim > 0 else 1
+    lengths = vectors.groupBy(F.size(vector_col).alias("dim")).count().where("dim > 0").orderBy(F.desc("count"), F.desc("dim"))
+    common = lengths.first()
+    dim = common["dim"] if common else 1
     bits = math.ceil(bits_per_dim * dim / 64) * 64
     turn = rotation(dim, bits)
     kind = vectors.schema[id_col].dataType.simpleString()
@@ -76,40 +79,48 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
                 .where(F.col("id").isNotNull() & usable(F.col("vector"), dim))
                 .groupBy("id").agg(F.min("vector").alias("vector")))
 
-    def add_codes(batches):
+    def to_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 codes, kept = encode(np.stack(batch["vector"]), turn)
-                yield batch.assign(code=[row.tobytes() for row in codes], kept=kept)
+                yield pd.DataFrame({"id": batch["id"], "code": [row.tobytes() for row in codes], "kept": kept})
 
     rows, asked = clean(vectors), clean(queries)
     row_blocks = max(1, math.ceil(rows.count() / vector_block))
     query_blocks = max(1, math.ceil(asked.count() / query_block))
-    coded = (rows.mapInPandas(add_codes, f"id {kind}, vector array<double>, code binary, kept double")
+    coded = (rows.mapInPandas(to_codes, f"id {kind}, code binary, kept double")
              .withColumn("v", F.pmod(F.xxhash64("id"), F.lit(row_blocks)))
              .withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    asked = (asked.withColumn("q", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
+    dealt = (asked.withColumn("q", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
              .withColumn("v", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long")))))
 
     def search(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"query_id": [], "id": [], "least": [], "most": []})]
         if len(found) and len(wanted):
-            ids, own = found["id"].to_numpy(), np.stack(found["vector"])
+            ids = found["id"].to_numpy()
             codes = np.frombuffer(b"".join(found["code"]), np.uint8).reshape(len(ids), -1)
-            asked_vectors = np.stack(wanted["vector"])
-            cosines, error = estimate(codes, found["kept"].to_numpy(), asked_vectors, turn)
-            lengths = np.sqrt((own * own).sum(axis=1))
-            for j, (query_id, vector) in enumerate(zip(wanted["id"], asked_vectors)):
+            cosines, error = estimate(codes, found["kept"].to_numpy(), np.stack(wanted["vector"]), turn)
+            for j, query_id in enumerate(wanted["id"]):
                 others = ids != query_id
                 least = np.where(others, cosines[:, j] - error, -np.inf)
                 bar = np.partition(least, -k)[-k] if len(ids) > k else -np.inf
                 near = np.flatnonzero(others & (cosines[:, j] + error >= bar))
-                score = (own[near] * vector).sum(axis=1) / (lengths[near] * np.sqrt((vector * vector).sum()))
-                best = np.lexsort((ids[near], -score))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "id": ids[near][best], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
-
-    pairs = coded.groupBy("v", "q").cogroup(asked.groupBy("v", "q")).applyInPandas(
-        search, f"query_id {kind}, id {kind}, score double")
-    return (top_k(pairs, "query_id", [F.col("score").desc(), F.col("id")], k)
+                out.append(pd.DataFrame({"query_id": query_id, "id": ids[near], "least": least[near], "most": cosines[near, j] + error[near]}))
+        return pd.concat(out[1:] or out)
+
+    near = stored(coded.groupBy("v", "q").cogroup(dealt.groupBy("v", "q")).applyInPandas(
+        search, f"query_id {kind}, id {kind}, least double, most double"), "near_vectors")
+    bars = top_k(near, "query_id", [F.desc("least")], k).where(F.col("rank") == k).select("query_id", F.col("least").alias("bar"))
+    close = near.join(bars, "query_id", "left").where(F.col("bar").isNull() | (F.col("most") >= F.col("bar"))).select("query_id", "id")
+
+    @F.pandas_udf("double")
+    def cosine(one: pd.Series, other: pd.Series) -> pd.Series:
+        if not len(one):
+            return pd.Series([], dtype="float64")
+        a, b = np.stack(one), np.stack(other)
+        return pd.Series((a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1))))
+
+    compared = (close.join(rows, "id").join(asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id")
+                .select("query_id", "id", cosine("vector", "query").alias("score")))
+    return (top_k(compared, "query_id", [F.col("score").desc(), F.col("id")], k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

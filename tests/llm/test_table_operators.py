@@ -31,7 +31,7 @@ def test_nearest_vectors_and_odd_ones(spark):
     vectors = rng.normal(size=(3000, 16)).round(3)
     vectors[100:400] = vectors[7]  # ties go to the smaller id
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
-    odd = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [None] * 16), (9004, [1.0]), (9005, [float("inf")] * 16)]
+    odd = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [None] * 16), (9004, [1.0]), (9005, [float("inf")] * 16), (9006, [1.0] * 17)]
     table = spark.createDataFrame(rows + odd + rows[:5], "vec_id long, embedding array<double>")
     found = vector_search.nearest(table, table.where("vec_id % 50 = 0"), k=5, vector_block=500, query_block=20)
     by_query = {}
