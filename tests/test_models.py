@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from rankloom.operators.boosting import Tree, ensemble_output
@@ -128,3 +129,21 @@ def test_click_prediction_gbt(spark, sf, tmp_path):
     assert _auc(df, "probability") >= 0.65
     assert acc >= max(pos, 1 - pos) - 1e-12
     assert spark.read.parquet(f"{out}/metrics").first().test_accuracy == acc
+
+
+def test_network_learns_classes_and_stays_calm_without_any(spark):
+    rng = np.random.default_rng(13)
+    for signal in (1, 0):
+        rows = [(i, float(i % 3), Vectors.dense(rng.normal(size=6) + signal * 3 * np.eye(6)[i % 3])) for i in range(600)]
+        data = spark.createDataFrame(rows, ["vec_id", "y", "x"])
+        fresh = data.where("vec_id >= 400")
+        loss = M._likelihood_loss(M._fit_network(data.where("vec_id < 400"), [6, 8, 3]).transform(fresh))
+        assert loss < 0.4 if signal else loss < math.log(3) + 0.05
+
+
+def test_neural_classifier_reports_its_metrics(spark, sf, tmp_path):
+    rows = M.neural_classifier(spark, sf, out_dir=str(tmp_path)).collect()
+    metrics = spark.read.parquet(f"{tmp_path}/metrics").first()
+    assert all(min(r.probabilities) >= 0 and math.isclose(sum(r.probabilities), 1, abs_tol=1e-6) for r in rows)
+    assert metrics.top5 >= metrics.top1 == pytest.approx(np.mean([r.predicted == r.label for r in rows]))
+    assert metrics.nll == pytest.approx(np.mean([-math.log(r.probabilities[r.label]) for r in rows])) and metrics.nll < math.log(10) + 0.1
