@@ -147,3 +147,13 @@ def test_neural_classifier_reports_its_metrics(spark, sf, tmp_path):
     assert all(min(r.probabilities) >= 0 and math.isclose(sum(r.probabilities), 1, abs_tol=1e-6) for r in rows)
     assert metrics.top5 >= metrics.top1 == pytest.approx(np.mean([r.predicted == r.label for r in rows]))
     assert metrics.nll == pytest.approx(np.mean([-math.log(r.probabilities[r.label]) for r in rows])) and metrics.nll < math.log(10) + 0.1
+
+
+def test_exported_forest_scores_like_the_model(spark, sf, tmp_path):
+    rows = L.forest_ranking_export(spark, sf, out_dir=str(tmp_path)).collect()
+    assert all(math.isclose(r.prediction, r.file_prediction, rel_tol=1e-6) for r in rows)
+    labels = np.array([r.label for r in rows])
+    error = np.sqrt(np.mean((labels - [r.file_prediction for r in rows]) ** 2))
+    assert error < 0.97 * labels.std()
+    lines = [r.value for r in spark.read.text(f"{tmp_path}/ensemble_xml").collect()]
+    assert lines[:4] == ["## RandomForest", "## No. of trees = 5", "", "<ensemble>"]
