@@ -13,22 +13,16 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33
 def _with_offsets(df: DataFrame, name: str) -> DataFrame:
     """Number rows 0..n-1 in partition order, then row order within each partition.
 
-    Only one count per partition reaches the driver; the offsets go back as a
-    literal map, so the numbering itself runs on the executors.
+    Only one count per partition reaches the driver; the offsets go back as a table of as many rows.
     """
-    mid = F.monotonically_increasing_id()
-    tagged = df.withColumn("_mid", mid)
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    counts = tagged.groupBy(part.alias("p")).count().collect()
-    offsets, total = {}, 0
-    for row in sorted(counts, key=lambda r: r["p"]):
-        offsets[row["p"]] = total
-        total += row["count"]
-    if not offsets:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    mapping = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+    offsets, total = [], 0
+    for part, count in sorted(tuple(row) for row in tagged.groupBy("_part").count().collect()):
+        offsets.append((part, total))
+        total += count
+    before = F.broadcast(df.sparkSession.createDataFrame(offsets, "_part long, _before long"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return tagged.withColumn(name, (F.element_at(mapping, part) + local).cast("long")).drop("_mid")
+    return tagged.join(before, "_part").withColumn(name, F.col("_before") + local).drop("_mid", "_part", "_before")
 
 
 def file_order_index(df: DataFrame, block: str, row: str, name: str = "j") -> DataFrame:

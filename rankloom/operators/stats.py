@@ -44,19 +44,14 @@ def sorted_running_sums(df: DataFrame, order: list[Column], cols: list[str], pre
     parted = checkpoint(df.repartitionByRange(*order).sortWithinPartitions(*order)
                         .withColumn("_pid", F.spark_partition_id()))
     totals = parted.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in cols]).collect()
-    acc = {c: 0.0 for c in cols}
-    offsets = {}
+    before, bases = [0.0] * len(cols), []
     for row in sorted(totals, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = dict(acc)
-        for c in cols:
-            acc[c] += row[c] or 0
+        bases.append((row["_pid"], *before))
+        before = [base + (row[c] or 0) for base, c in zip(before, cols)]
+    schema = ", ".join(["_pid int", *(f"_base_{i} double" for i in range(len(cols)))])
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = parted
-    for c in cols:
-        mapping = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(float(o[c])))])
-        base = F.coalesce(F.element_at(mapping, F.col("_pid")), F.lit(0.0)) if offsets else F.lit(0.0)
-        out = out.withColumn(prefix + c, base + F.sum(c).over(w))
-    return out.drop("_pid")
+    sums = [(F.col(f"_base_{i}") + F.sum(c).over(w)).alias(prefix + c) for i, c in enumerate(cols)]
+    return parted.join(F.broadcast(df.sparkSession.createDataFrame(bases, schema)), "_pid").select(*df.columns, *sums)
 
 
 # ---------------------------------------------------------------- profiles

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.relational import file_block, file_order_index
+
 # Lines per written file; keeps each file far below one input split so a file is never cut.
 MAX_LINES_PER_FILE = 100_000
 
@@ -16,22 +18,6 @@ def write_ordered_text(df: DataFrame, order: str, value: str, path: str) -> None
 
 
 def read_numbered_text(spark: SparkSession, path: str, name: str = "j") -> DataFrame:
-    """Read text files with a 0-based line number over files in name order.
-
-    Files written by ``write_ordered_text`` never span two input splits, so each
-    file's lines are contiguous inside one partition; only a count and a first
-    index per file reach the driver.
-    """
-    raw = spark.read.text(path).withColumn("_f", F.input_file_name()).withColumn(
-        "_mid", F.monotonically_increasing_id())
-    files = raw.groupBy("_f").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")).collect()
-    offsets, total = {}, 0
-    for row in sorted(files, key=lambda r: r["_f"]):
-        offsets[row["_f"]] = (total, row["_first"])
-        total += row["_n"]
-    if not offsets:
-        return raw.select(F.lit(None).cast("long").alias(name), "value")
-    off = F.create_map(*[x for f, (o, _) in offsets.items() for x in (F.lit(f), F.lit(o))])
-    first = F.create_map(*[x for f, (_, m) in offsets.items() for x in (F.lit(f), F.lit(m))])
-    j = F.element_at(off, F.col("_f")) + F.col("_mid") - F.element_at(first, F.col("_f"))
-    return raw.select(j.cast("long").alias(name), "value")
+    """Read text files with a 0-based line number over files in name order."""
+    raw = spark.read.text(path).select("value", file_block().alias("_at")).withColumn("_row", F.monotonically_increasing_id())
+    return file_order_index(raw, "_at", "_row", name).select(name, "value")
