@@ -65,9 +65,3 @@ def top_k(df: DataFrame, group: list[str] | str, order: list[Column], k: int, ra
     w = Window.partitionBy(*groups).orderBy(*order)
     return (df.withColumn(rank_name, F.row_number().over(w))
             .where(F.col(rank_name) <= k).withColumn(rank_name, F.col(rank_name).cast("int")))
-
-
-def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Row count and exact distinct count per column (A4)."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"),
-                  *[F.count_distinct(c).alias(f"distinct_{c}") for c in cols])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ranking as R
-from ..session import read_table, run_dir
+from ..session import read_table, run_dir, stored
 from ..sources.ranking_text import format_ranking_line, ranking_samples
 
 
@@ -75,8 +75,8 @@ def graded_ndcg_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gradient_input(spark, data_dir):
     rows, _ = ranking_samples(spark, data_dir)
-    return rows.select("j", "qid", "rank", "label", F.col("features")[0].alias("score"),
-                       F.col("features")[1].alias("f2"))
+    # The gradients read these few columns several times over.
+    return stored(rows.select("j", "qid", "rank", "label", F.col("features")[0].alias("score"), F.col("features")[1].alias("f2")), "gradient_input")
 
 
 def lambda_gradients(spark: SparkSession, data_dir: str) -> DataFrame:

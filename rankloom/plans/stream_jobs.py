@@ -7,7 +7,6 @@ then returns the final state of its output table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..streaming import messages as M
