@@ -183,3 +183,9 @@ def test_feature_buckets(spark, sf):
     per = Counter(r.search_bucket for r in rows)
     assert set(per) <= {0, 1, 2, 3}
     assert all(abs(c / len(rows) - 0.25) <= 0.02 for c in per.values())
+
+
+def test_encoded_requests_are_joined_by_sorting(spark, sf):
+    """A file of requests is small beside its rows in memory, so its size mustn't get the rows broadcast."""
+    plan = J.category_encoding(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [req_id" in plan
