@@ -51,6 +51,22 @@ def test_neighbours_equal_comparing_all_pairs(spark):
         assert [c for _, c in found[u]] == pytest.approx(cosines[order].tolist())
 
 
+@pytest.mark.parametrize("features", [60, 3000])
+def test_neighbours_in_small_blocks(spark, features):
+    """Many or few common features, dealt into many small blocks."""
+    rng = np.random.default_rng(5)
+    vectors = np.zeros((300, features))
+    for row in vectors:
+        row[rng.integers(0, features, 5)] = rng.integers(1, 6, 5)
+    rows = [(int(u), int(i), float(vectors[u, i])) for u, i in zip(*np.nonzero(vectors))]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (units @ units.T).round(12)
+    np.fill_diagonal(cosines, 0)
+    want = {(u, n + 1): int(v) for u in range(300) for n, v in enumerate(np.argsort(-cosines[u], kind="stable")[:3]) if cosines[u, v] > 0}
+    got = cosine_neighbours(spark.createDataFrame(rows, "u long, i long, r double"), "u", "i", "r", 3, query_block=40, block=90)
+    assert {(r.u, r.nb_rank): r.other_id for r in got.collect()} == want
+
+
 def test_cosine_example(spark):
     a, b = (2, 3, 1, 0, 1), (1, 2, 2, 1, 4)
     rows = [(1, i, float(v)) for i, v in enumerate(a) if v] + [(2, i, float(v)) for i, v in enumerate(b) if v]
