@@ -8,10 +8,15 @@ through a sort instead of materialising pairs.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.grades import click_grade, exp_gain, ln_discount, log2_discount, log2_discount_sum
+from .slices import slices
+
+_PAIRS = 1 << 21  # pairs of rows that are compared at once
 
 FEATURES = ["lengthweight", "logplaytimes", "logsearchtimes", "new", "fee", "categoryweight"]
 
@@ -273,43 +278,39 @@ def lambda_gradients(df: DataFrame, gains: dict[int, float] | None = None, sigma
     return out.drop("_lam", "_wt", "_T", "_row")
 
 
-def _query_lambdas(sigma: float):
-    import numpy as np
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        order = np.lexsort((pdf["j"].to_numpy(), -pdf["rank"].fillna(-1).to_numpy(), -pdf["score"].to_numpy()))
-        lab = pdf["label"].to_numpy(dtype=float)
-        s = pdf["score"].to_numpy(dtype=float)
-        n = len(pdf)
-        pos = np.empty(n, dtype=int)
-        pos[order] = np.arange(n)
-        gain = 2.0 ** lab - 1.0
-        disc = 1.0 / np.log(pos + 2.0)
-        idcg = float(np.sum(np.sort(gain)[::-1] / np.log(np.arange(n) + 2.0)))
-        inv = 1.0 / idcg if idcg > 0 else 0.0
-        hi = lab[:, None] > lab[None, :]
-        ds = s[:, None] - s[None, :]
-        p = 2.0 / (1.0 + np.exp(np.clip(2.0 * sigma * ds, -50.0, 50.0)))
-        delta = (gain[:, None] - gain[None, :]) * np.abs(disc[:, None] - disc[None, :]) * inv
-        pl = np.where(hi, p * delta, 0.0)
-        pw = np.where(hi, p * (2.0 - p) * delta, 0.0)
-        lam = pl.sum(axis=1) - pl.sum(axis=0)
-        wt = pw.sum(axis=1) + pw.sum(axis=0)
-        total = 2.0 * pl.sum()
-        if total > 0:
-            scale = 10.0 * np.log1p(total) / total
-            lam, wt = lam * scale, wt * scale
-        return pd.DataFrame({"j": pdf["j"].to_numpy(), "lambda": lam, "weight": wt})
-    return run
+def _lambdas_of_lists(lists: pd.DataFrame, sigma: float, qid: str) -> pd.DataFrame:
+    """LambdaMART gradients of whole queries, whose rows stand together, all computed at once."""
+    ids, label, score = lists[qid].to_numpy(), lists["label"].to_numpy(dtype=float), lists["score"].to_numpy(dtype=float)
+    query = np.cumsum(np.r_[False, ids[1:] != ids[:-1]])
+    size = np.bincount(query)
+    first = np.cumsum(size) - size
+    place = np.arange(len(lists)) - first[query]
+    pos = np.empty(len(lists), dtype=int)
+    pos[np.lexsort((lists["j"].to_numpy(), -lists["rank"].fillna(-1).to_numpy(), -score, query))] = place
+    gain, discount = 2.0 ** label - 1.0, 1.0 / np.log(pos + 2.0)
+    ideal = np.bincount(query, gain[np.lexsort((-gain, query))] / np.log(place + 2.0))
+    inverse = np.divide(1.0, ideal, out=np.zeros(len(ideal)), where=ideal > 0)
+    gradient, weight = np.zeros(len(lists)), np.zeros(len(lists))
+    for start, stop in slices(size * size, _PAIRS):
+        rows = slice(first[start], first[stop - 1] + size[stop - 1])
+        n, others = rows.stop - rows.start, size[query[rows]]
+        high = np.repeat(np.arange(rows.start, rows.stop), others)
+        low = np.arange(len(high)) - np.repeat(np.cumsum(others) - others - first[query[rows]], others)
+        better = label[high] > label[low]
+        high, low = high[better], low[better]
+        p = 2.0 / (1.0 + np.exp(np.clip(2.0 * sigma * (score[high] - score[low]), -50.0, 50.0)))
+        pull = p * (gain[high] - gain[low]) * np.abs(discount[high] - discount[low]) * inverse[query[high]]
+        total = 2.0 * np.bincount(query[high] - start, pull, stop - start)
+        scale = np.divide(10.0 * np.log1p(total), total, out=np.ones(len(total)), where=total > 0)[query[rows] - start]
+        high, low, firmness = high - rows.start, low - rows.start, pull * (2.0 - p)
+        gradient[rows] = scale * (np.bincount(high, pull, n) - np.bincount(low, pull, n))
+        weight[rows] = scale * (np.bincount(high, firmness, n) + np.bincount(low, firmness, n))
+    return pd.DataFrame({"j": lists["j"].to_numpy(), "lambda": gradient, "weight": weight})
 
 
 def _batched_lambdas(sigma: float, qid: str):
     """Per-partition runner: rows arrive grouped by query (sorted), many queries per Arrow batch;
     a query cut by a batch boundary is carried into the next batch."""
-    import pandas as pd
-    one = _query_lambdas(sigma)
-
     def run(batches):
         carry = None
         for pdf in batches:
@@ -320,9 +321,9 @@ def _batched_lambdas(sigma: float, qid: str):
             last = pdf[qid].iloc[-1]
             done, carry = pdf[pdf[qid] != last], pdf[pdf[qid] == last]
             if len(done):
-                yield pd.concat([one(g) for _, g in done.groupby(qid, sort=False)], ignore_index=True)
+                yield _lambdas_of_lists(done, sigma, qid)
         if carry is not None and len(carry):
-            yield pd.concat([one(g) for _, g in carry.groupby(qid, sort=False)], ignore_index=True)
+            yield _lambdas_of_lists(carry, sigma, qid)
     return run
 
 

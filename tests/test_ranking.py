@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rankloom.operators import ranking as R
@@ -80,3 +82,14 @@ def test_grouped_lambdas_equal_pair_join(spark, sf):
     c = {r.j: (round(r["lambda"], 9), round(r.weight, 9))
          for r in R.lambda_gradients_by_query(rows, sizes, max_group=10).collect()}
     assert a == b == c
+
+
+def test_lists_computed_together_equal_lists_alone(monkeypatch):
+    rng = np.random.default_rng(3)
+    sizes = [1, 7, 2, 40, 1, 13]
+    lists = pd.DataFrame({"qid": np.repeat([9, 4, 5, 6, 8, 7], sizes), "j": np.arange(sum(sizes)), "rank": rng.integers(1, 5, sum(sizes)),
+                          "label": rng.integers(0, 4, sum(sizes)), "score": rng.integers(0, 6, sum(sizes)) / 4})
+    alone = pd.concat([R._lambdas_of_lists(part, 1.0, "qid") for _, part in lists.groupby("qid", sort=False)])
+    monkeypatch.setattr(R, "_PAIRS", 60)
+    together = R._lambdas_of_lists(lists, 1.0, "qid")
+    assert np.allclose(together, alone, rtol=0, atol=1e-12) and (together["weight"] > 0).any()
