@@ -30,6 +30,14 @@ def test_click_models_auc(spark, sf, name, col, floor):
     assert _auc(df, col) >= floor
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_click_trainers_read_stored_rows(spark, sf):
+    assert "Join" not in _plan(M.ad_features(spark, sf))
+
+
 def test_logistic_objective_history_does_not_increase(spark, sf, tmp_path):
     out = str(tmp_path / "lr")
     M.logistic_click_model(spark, sf, out_dir=out)
