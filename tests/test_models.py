@@ -30,6 +30,16 @@ def test_click_models_auc(spark, sf, name, col, floor):
     assert _auc(df, col) >= floor
 
 
+def test_one_hot_codes_take_places_of_their_own_column_only(spark):
+    rows = [(r, r % 2, "test" if r == 3 else "train", [2 * i + 1 + r % 2 if r < 3 else 0 for i in range(9)], [float(r)] * 8) for r in range(4)]
+    features = M._one_hot_features(spark.createDataFrame(rows, "req_id int, label int, side string, cat_ids array<bigint>, nums array<double>"), True)
+    got = {r.req_id: r.features for r in features.collect()}
+    # Two codes a column, besides places for unseen values and for later ones.
+    assert {v.size for v in got.values()} == {9 * 4 + 8} and features.schema["features"].metadata == {}
+    for r, place in enumerate((1, 2, 1, 0)):
+        assert np.flatnonzero(got[r].toArray()[:36]).tolist() == [4 * i + place for i in range(9)]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
