@@ -48,6 +48,10 @@ def test_click_trainers_read_stored_rows(spark, sf):
     assert "Join" not in _plan(M.ad_features(spark, sf))
 
 
+def test_text_trainers_read_stored_rows(spark, sf):
+    assert "Join" not in _plan(M._text_rows(spark, sf))
+
+
 def test_logistic_objective_history_does_not_increase(spark, sf, tmp_path):
     out = str(tmp_path / "lr")
     M.logistic_click_model(spark, sf, out_dir=out)
