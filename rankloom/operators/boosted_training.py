@@ -130,16 +130,15 @@ def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[
         grads = R.lambda_gradients_by_query(scored.select("j", "qid", "rank", "label", "score"), sizes, sigma=sigma)
         rule = "momentum" if momentum else "plain"
         gradient, memory = apply_step_rule(F.col("lambda"), F.col("memory"), rule, momentum)
-        data = scored.join(grads, "j").select(*columns, "score", gradient.alias("g"), F.col("weight").alias("h"), memory.alias("memory")).cache()
+        # Written out, the rows lie in as few partitions as their size needs; kept in memory, in as many as the join had.
+        data = checkpoint(scored.join(grads, "j").select(*columns, "score", gradient.alias("g"), F.col("weight").alias("h"), memory.alias("memory")))
         share = sampled_share(query_share, len(trees), phase_end)
         drawn = F.pmod(F.xxhash64(F.lit(seed), F.lit(len(trees)), "qid"), F.lit(1 << 20)) < int(share * (1 << 20))
         tree = fit_tree(data if share >= 1 else data.where(drawn), thresholds, phase.growth,
                         allowed=allowed_features(len(thresholds), feature_share, seed, len(trees)))
         tree.weight = phase.rate
         trees.append(tree)
-        # The gradients read the scores several times over, so a plan of two trees would be many times one tree's.
-        scored = checkpoint(data.select(*columns, (F.col("score") + phase.rate * tree_output(tree)).alias("score"), "memory"))
-        data.unpersist()
+        scored = data.select(*columns, (F.col("score") + phase.rate * tree_output(tree)).alias("score"), "memory")
         if checked is not None and len(trees) % eval_every == 0:
             checked = checkpoint(checked.withColumn("score", F.col("score") + ensemble_output(trees[checked_trees:])))
             checked_trees = len(trees)

@@ -3,18 +3,20 @@
 Rows carry ``bins`` (small ints per feature, ``bin <= b`` meaning ``value <= threshold[b]``), a gradient ``g`` and a
 weight ``h``.  Open leaves wait in a queue, the most varied first.  To split some, a histogram per leaf is
 enough: one grouped aggregate counts the smaller child of each split, and the larger one's histogram is the parent's minus
-that.  Histograms are the only thing collected; their size depends on leaves, features and bins, not on rows.
+that.  Each partition adds up its own rows first.  Histograms are the only thing collected; their size
+depends on leaves, features and bins, not on rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,12 +184,34 @@ class Split(NamedTuple):
     right: Totals
 
 
+def _partial_histograms(nodes: Sequence[int], shape: tuple[int, int]):
+    """Adds up a partition's rows (node, bins, g, h) into one row per node, feature and bin that occur."""
+    ordered = np.sort(np.array(nodes, np.int64))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, len(ordered) * shape[0] * shape[1]))
+        for batch in batches:
+            node, bins, g, h = batch.columns
+            lengths = bins.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            feature = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            place = np.searchsorted(ordered, node.to_numpy())[row]
+            cell = (place * shape[0] + feature) * shape[1] + bins.flatten().to_numpy()
+            g, h = (column.fill_null(0.0).to_numpy(zero_copy_only=False) for column in (g, h))
+            for total, weights in zip(sums, (None, g[row], (g * g)[row], h[row])):
+                total += np.bincount(cell, weights, len(total))
+        found = np.flatnonzero(sums[0])
+        place, feature, at = np.unravel_index(found, (len(ordered), *shape))
+        yield pa.RecordBatch.from_arrays([pa.array(ordered[place]), pa.array(feature.astype(np.int32)), pa.array(at.astype(np.int32)),
+                                          *map(pa.array, sums[:, found])], names=["node", "f", "b", "n", "g", "s", "h"])
+    return add
+
+
 def node_histograms(rows: DataFrame, splits: dict, nodes: Sequence[int], shape: tuple[int, int], bins: str = "bins") -> dict[int, np.ndarray]:
     """``Totals`` per feature and bin for the rows that ``splits`` lead to each of ``nodes``."""
     at_node = rows.select(_case(splits, int, bins).cast("long").alias("node"), bins, "g", "h").where(F.col("node").isin(*nodes))
-    long = at_node.select("node", "g", "h", F.posexplode(bins).alias("f", "b"))
-    found = long.groupBy("node", "f", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("g").alias("g"), F.sum(F.col("g") * F.col("g")).alias("s"),
-                                               F.sum("h").alias("h"))
+    parts = at_node.mapInArrow(_partial_histograms(nodes, shape), "node long, f int, b int, n double, g double, s double, h double")
+    found = parts.groupBy("node", "f", "b").agg(*[F.sum(c).alias(c) for c in ("n", "g", "s", "h")])
     out = {node: np.zeros((*shape, 4)) for node in nodes}
     for r in found.collect():
         out[r["node"]][r["f"], r["b"]] = r["n"], r["g"], r["s"], r["h"]

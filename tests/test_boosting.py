@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankloom.operators import boosted_training as training
-from rankloom.operators.boosting import Growth, Tree, ensemble_output, fit_tree, staged_outputs, tree_output
+from rankloom.operators.boosting import Growth, Tree, ensemble_output, fit_tree, node_histograms, staged_outputs, tree_output
 
 THRESHOLDS = [[float(b) for b in range(7)] for _ in range(4)]
 
@@ -153,3 +153,30 @@ def test_stopped_training_goes_on_to_the_same_ensemble(spark, tmp_path, monkeypa
     for one, two in zip(resumed, whole):
         assert one.leaves == pytest.approx(two.leaves) and one.weight == two.weight
     assert history[-1][0] <= 7 and training.sampled_share(0.5, 0, 3) == 0.5 and training.sampled_share(0.5, 2, 3) == pytest.approx(0.85)
+
+
+def test_histograms_count_each_node_feature_and_bin(spark):
+    rng = np.random.default_rng(3)
+    bins, g, h = rng.integers(0, 4, (200, 3)), rng.normal(size=200), rng.random(200)
+    rows = spark.createDataFrame([(b.tolist(), float(x), float(y)) for b, x, y in zip(bins, g, h)], "bins array<int>, g double, h double").repartition(3)
+    got = node_histograms(rows, {0: (1, 1, 0.0, 0.0)}, [2, 1], (3, 4))
+    for node, own in ((1, bins[:, 1] <= 1), (2, bins[:, 1] > 1)):
+        for f in range(3):
+            expected = [np.bincount(bins[own, f], w[own], 4) for w in (np.ones(200), g, g * g, h)]
+            assert np.allclose(got[node][f], np.transpose(expected))
+
+
+def test_boosting_passes_over_few_partitions(spark):
+    rows = [(j, j // 10, j % 10 + 1, j % 3, [j % 3, j % 5]) for j in range(400)]
+    train = spark.createDataFrame(rows, "j long, qid long, rank int, label int, bins array<int>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    spark.sparkContext.setJobGroup("few-partitions", "one tree")
+    try:
+        training.fit_lambdamart(spark, train, [[0.5, 1.5], [0.5, 1.5, 2.5, 3.5]], [training.Phase(1)])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-partitions") for s in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage and stage.numCompletedTasks) < 61
