@@ -67,6 +67,15 @@ def test_neighbours_in_small_blocks(spark, features):
     assert {(r.u, r.nb_rank): r.other_id for r in got.collect()} == want
 
 
+def test_vectors_are_not_copied_for_each_block(spark):
+    """Blocks meet where they are stored: before the last ranking, no step shuffles or repeats their cells."""
+    rows = [(u, i, 1.0) for u in range(40) for i in (u % 7, 7 + u % 5)]
+    got = cosine_neighbours(spark.createDataFrame(rows, "u long, i long, r double"), "u", "i", "r", 3, query_block=5, block=10)
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan and "CoGroup" not in plan
+    assert got.count() == 120
+
+
 def test_cosine_example(spark):
     a, b = (2, 3, 1, 0, 1), (1, 2, 2, 1, 4)
     rows = [(1, i, float(v)) for i, v in enumerate(a) if v] + [(2, i, float(v)) for i, v in enumerate(b) if v]
