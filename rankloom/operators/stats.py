@@ -98,15 +98,21 @@ def frequent_values(df: DataFrame, cols: list[str], support: float) -> DataFrame
 def with_ranks(df: DataFrame, cols: list[str], prefix: str = "rank_") -> DataFrame:
     """Add the average rank of each column's value, up to a constant that is the same for all rows.
 
-    Ranks are worked out over the distinct values, so values that tie in very many rows are no burden,
-    and are joined back; Spark broadcasts the short lists of values.
+    Ranks are worked out over the distinct values and joined back.  Values that more than one row in a thousand has are
+    few, so they are broadcast, and their rows are spread over all tasks.
     """
     counts = unpivot(df, [], cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     ranks = checkpoint(sorted_running_sums(counts, [F.col("column"), F.col("value")], ["n"]))
+    common = F.col("n") * F.lit(1000 * len(cols)) > F.lit(ranks.agg(F.sum("n")).first()[0] or 0)
+    df = df.withColumn("_row", F.monotonically_increasing_id() + 1)
     for c in cols:
-        own = ranks.where(F.col("column") == c).select(F.col("value").alias(c), (F.col("cum_n") - F.col("n") / 2).alias(prefix + c))
-        df = df.join(own, c)
-    return df
+        own = ranks.where(F.col("column") == c).select(F.col("value").alias(c), (F.col("cum_n") - F.col("n") / 2).alias("_rank"), "n")
+        often = own.where(common).select(c, F.col("_rank").alias("_often"))
+        # Rows with a common value get a key of their own, which no rare value has: n is never below 1, so theirs is 0.
+        rare = own.where(~common).select(c, F.col("_rank").alias("_rare"), F.least("n", F.lit(0)).cast("long").alias("_key"))
+        df = df.join(F.broadcast(often), c, "left").withColumn("_key", F.when(F.col("_often").isNull(), 0).otherwise(F.col("_row")))
+        df = df.join(rare, [c, "_key"], "left").withColumn(prefix + c, F.coalesce("_often", "_rare")).drop("_often", "_rare", "_key")
+    return df.drop("_row")
 
 
 def correlation_table(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankloom.operators import stats as ST
 from rankloom.plans import ranking_jobs, stats_jobs as J
@@ -76,3 +77,20 @@ def test_split_is_repeatable_and_exact(spark, sf):
     assert rows == again
     share = sum(1 for s in rows.values() if s == "test") / len(rows)
     assert abs(share - 0.2) < 0.01
+
+
+def test_rows_with_a_common_value_are_ranked_by_many_tasks(spark):
+    rows = [(1.0 if i % 4 else 2.0 + i,) for i in range(4000)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ranked = ST.with_ranks(spark.createDataFrame(rows, "x double"), ["x"])
+        parts = ranked.groupBy(F.spark_partition_id()).count().collect()
+        ranks = dict(ranked.distinct().collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(part["count"] for part in parts) == 4000 and max(part["count"] for part in parts) < 1500
+    assert ranks[2.0] - ranks[1.0] == 1500.5 and ranks[6.0] - ranks[2.0] == 1
