@@ -99,13 +99,13 @@ def save_training(rows: DataFrame, trees: list[Tree], history: list[tuple], out_
 def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[float]], phases: Sequence[Phase] = (Phase(),),
                    sigma: float = 1.0, valid: DataFrame | None = None, eval_every: int = 10, save_every: int = 100,
                    out_dir: str | None = None, query_share: float = 1.0, feature_share: float = 1.0,
-                   momentum: float = 0.0, seed: int = 37) -> tuple[list[Tree], list[tuple]]:
+                   momentum: float = 0.0, seed: int = 37, longest_list: int = 2000) -> tuple[list[Tree], list[tuple]]:
     """Boost LambdaMART trees phase by phase; returns the trees and the validation history.
 
     Rows have ``j`` (unique), ``qid``, ``rank``, ``label`` and ``bins``.  Each tree sees a sample of whole queries that starts
     at ``query_share`` and grows to all of them within a phase.  Validation error (mean 1 - NDCG) is computed
     every ``eval_every`` trees; training stops at the first that isn't the best so far, and the trees of
-    the best are returned.
+    the best are returned.  Queries of more than ``longest_list`` rows have their pairs spread over many tasks.
 
     With ``out_dir``, all that the next tree needs is saved there every ``save_every`` trees and at the end, and a
     run with the same arguments goes on from the last save, to the ensemble that an unbroken run gives.
@@ -117,8 +117,13 @@ def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[
         scored = train.select(*columns, F.lit(0.0).alias("score"), F.lit(0.0).alias("memory"))
     else:
         scored = train.select(*columns).join(states, "j")
-    scored = checkpoint(scored)
     sizes = checkpoint(scored.groupBy("qid").agg(F.count(F.lit(1)).alias("n")))
+    long_lists = sizes.where(F.col("n") > longest_list).select("qid", F.lit(True).alias("long"))
+    any_long = not long_lists.isEmpty()
+    scored = scored.join(long_lists, "qid", "left").withColumn("long", F.col("long").isNotNull()) if any_long else scored
+    # A query's rows stay together from tree to tree, so its gradients need no shuffle.
+    scored = checkpoint(scored.repartition("qid").sortWithinPartitions("qid", "j"))
+    kept = [*columns, "long"] if any_long else columns
     checked, checked_trees = None if valid is None else valid.select(*columns, F.lit(0.0).alias("score")), 0
 
     def improves() -> bool:
@@ -127,18 +132,21 @@ def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[
     total = sum(phase.trees for phase in phases)
     while len(trees) < total and improves():
         phase, phase_end = phase_of(phases, len(trees))
-        grads = R.lambda_gradients_by_query(scored.select("j", "qid", "rank", "label", "score"), sizes, sigma=sigma)
         rule = "momentum" if momentum else "plain"
-        gradient, memory = apply_step_rule(F.col("lambda"), F.col("memory"), rule, momentum)
-        # Written out, the rows lie in as few partitions as their size needs; kept in memory, in as many as the join had.
-        data = checkpoint(scored.join(grads, "j").select(*columns, "score", gradient.alias("g"), F.col("weight").alias("h"), memory.alias("memory")))
+        gradient, memory = apply_step_rule(F.col("g"), F.col("memory"), rule, momentum)
+        graded = R.with_query_lambdas(scored.where(~F.col("long")) if any_long else scored, sigma)
+        if any_long:
+            rest = scored.where("long")
+            pulls = R.lambda_gradients(rest.select("j", "qid", "rank", "label", "score"), sigma=sigma)
+            graded = graded.unionByName(rest.join(pulls.select("j", F.col("lambda").alias("g"), F.col("weight").alias("h")), "j"))
+        data = checkpoint(graded.select(*kept, "score", gradient.alias("g"), "h", memory.alias("memory")))
         share = sampled_share(query_share, len(trees), phase_end)
         drawn = F.pmod(F.xxhash64(F.lit(seed), F.lit(len(trees)), "qid"), F.lit(1 << 20)) < int(share * (1 << 20))
         tree = fit_tree(data if share >= 1 else data.where(drawn), thresholds, phase.growth,
                         allowed=allowed_features(len(thresholds), feature_share, seed, len(trees)))
         tree.weight = phase.rate
         trees.append(tree)
-        scored = data.select(*columns, (F.col("score") + phase.rate * tree_output(tree)).alias("score"), "memory")
+        scored = data.select(*kept, (F.col("score") + phase.rate * tree_output(tree)).alias("score"), "memory")
         if checked is not None and len(trees) % eval_every == 0:
             checked = checkpoint(checked.withColumn("score", F.col("score") + ensemble_output(trees[checked_trees:])))
             checked_trees = len(trees)

@@ -8,8 +8,11 @@ through a sort instead of materialising pairs.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -327,6 +330,36 @@ def _batched_lambdas(sigma: float, qid: str):
     return run
 
 
+def _appended_lambdas(sigma: float, qid: str):
+    """Adds columns g and h to rows that arrive sorted by query; a query cut by a batch boundary waits for the next batch."""
+    def run(batches):
+        waiting = None
+        for batch in chain(batches, [None]):
+            if batch is None:
+                rows, cut = waiting, 0 if waiting is None else waiting.num_rows
+            else:
+                rows = pa.Table.from_batches([batch])
+                rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+                ids = rows[qid].to_numpy()
+                cut = int(np.argmax(ids == ids[-1])) if len(ids) else 0
+            if cut:
+                done = rows.slice(0, cut)
+                found = _lambdas_of_lists(done.select([qid, "j", "rank", "label", "score"]).to_pandas(), sigma, qid)
+                done = done.append_column("g", pa.array(found["lambda"])).append_column("h", pa.array(found["weight"]))
+                yield from done.combine_chunks().to_batches()
+            waiting = None if rows is None else rows.slice(cut)
+    return run
+
+
+def with_query_lambdas(rows: DataFrame, sigma: float = 1.0, qid: str = "qid") -> DataFrame:
+    """Rows with their LambdaMART gradient ``g`` and weight ``h`` (default gains and discount), without a shuffle.
+
+    Each query's rows must stand together in one partition, as after ``repartition(qid).sortWithinPartitions(qid, "j")``.
+    """
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
+    return rows.mapInArrow(_appended_lambdas(sigma, qid), f"{columns}, g double, h double")
+
+
 def lambda_gradients_by_query(df: DataFrame, sizes: DataFrame, max_group: int = 2000, sigma: float = 1.0,
                               qid: str = "qid") -> DataFrame:
     """LambdaMART gradients (default gains and discount) returning (j, lambda, weight).

@@ -180,3 +180,13 @@ def test_boosting_passes_over_few_partitions(spark):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-partitions") for s in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in stages if stage and stage.numCompletedTasks) < 61
+
+
+def test_long_lists_train_the_same_trees(spark):
+    rows = [(j, j // 20 if j < 300 else 99, j % 20 + 1, j * 7 % 4, [j * 7 % 3, j % 5]) for j in range(400)]
+    train = spark.createDataFrame(rows, "j long, qid long, rank int, label int, bins array<int>")
+    thresholds = [[0.5, 1.5], [0.5, 1.5, 2.5, 3.5]]
+    plain, spread = (training.fit_lambdamart(spark, train, thresholds, [training.Phase(2)], longest_list=n)[0] for n in (2000, 50))
+    for a, b in zip(plain, spread, strict=True):
+        assert {n: s[:2] for n, s in a.splits.items()} == {n: s[:2] for n, s in b.splits.items()}
+        assert a.leaves == pytest.approx(b.leaves)

@@ -93,3 +93,20 @@ def test_lists_computed_together_equal_lists_alone(monkeypatch):
     monkeypatch.setattr(R, "_PAIRS", 60)
     together = R._lambdas_of_lists(lists, 1.0, "qid")
     assert np.allclose(together, alone, rtol=0, atol=1e-12) and (together["weight"] > 0).any()
+
+
+def test_lambdas_of_rows_that_stand_together_need_no_shuffle(spark):
+    rows = spark.createDataFrame([(j, j * 7 % 23, j + 1, j % 4, float(j % 5), [j % 3]) for j in range(400)],
+                                 "j long, qid long, rank int, label int, score double, bins array<int>")
+    sizes = rows.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
+    want = {r.j: (round(r["lambda"], 9), round(r.weight, 9)) for r in R.lambda_gradients_by_query(rows, sizes).collect()}
+    together = rows.repartition(3, "qid").sortWithinPartitions("qid", "j").localCheckpoint()
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        graded = R.with_query_lambdas(together)
+        found = graded.collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert "Exchange" not in graded._jdf.queryExecution().executedPlan().toString()
+    assert {r.j: (round(r.g, 9), round(r.h, 9)) for r in found} == want and all(r.bins == [r.j % 3] for r in found)
