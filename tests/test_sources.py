@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rankloom.session import training_rows
 from rankloom.sources.ranking_text import ranking_samples
 from rankloom.sources.training_files import read_idx, read_sample_major
 
@@ -59,3 +60,13 @@ def test_ranking_samples_keep_wide_features_and_file_order(spark, tmp_path):
     found = rows.orderBy("j").select("j", "qid", "features").collect()
     assert [(r.j, r.qid) for r in found] == [(i, i) for i in range(2010)]
     assert len(found[0].features) == 25 and found[0].features[24] == 7
+
+
+def test_training_rows_lie_in_no_more_partitions_than_cores(spark):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = training_rows(spark.range(50_000).repartition(40), "test_rows")
+        assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and rows.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
