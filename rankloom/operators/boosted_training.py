@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint
 from . import ranking as R
-from .boosting import (NODE_SCHEMA, Growth, Tree, ensemble_output, fit_tree, tree_output, trees_from_rows,
-                       trees_to_frame)
+from .boosting import (NODE_SCHEMA, Growth, Tree, ensemble_output, fit_tree, histogram_shape, packed_bins, tree_output,
+                       trees_from_rows, trees_to_frame)
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def save_training(rows: DataFrame, trees: list[Tree], history: list[tuple], out_
 def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[float]], phases: Sequence[Phase] = (Phase(),),
                    sigma: float = 1.0, valid: DataFrame | None = None, eval_every: int = 10, save_every: int = 100,
                    out_dir: str | None = None, query_share: float = 1.0, feature_share: float = 1.0,
-                   momentum: float = 0.0, seed: int = 37, longest_list: int = 2000) -> tuple[list[Tree], list[tuple]]:
+                   momentum: float = 0.0, seed: int = 37, longest_list: int = 2000, checkpoint_every: int = 5) -> tuple[list[Tree], list[tuple]]:
     """Boost LambdaMART trees phase by phase; returns the trees and the validation history.
 
     Rows have ``j`` (unique), ``qid``, ``rank``, ``label`` and ``bins``.  Each tree sees a sample of whole queries that starts
@@ -111,6 +111,8 @@ def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[
     run with the same arguments goes on from the last save, to the ensemble that an unbroken run gives.
     """
     columns = ["j", "qid", "rank", "label", "bins"]
+    shape = histogram_shape(thresholds)
+    train = packed_bins(train, shape)
     saved = saved_training(spark, out_dir) if out_dir else None
     trees, history, states = saved or ([], [], None)
     if states is None:
@@ -129,7 +131,7 @@ def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[
     def improves() -> bool:
         return len(history) < 2 or history[-1][1] < min(error for _, error in history[:-1]) - 1e-12
 
-    total = sum(phase.trees for phase in phases)
+    total, before = sum(phase.trees for phase in phases), None
     while len(trees) < total and improves():
         phase, phase_end = phase_of(phases, len(trees))
         rule = "momentum" if momentum else "plain"
@@ -139,14 +141,17 @@ def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[
             rest = scored.where("long")
             pulls = R.lambda_gradients(rest.select("j", "qid", "rank", "label", "score"), sigma=sigma)
             graded = graded.unionByName(rest.join(pulls.select("j", F.col("lambda").alias("g"), F.col("weight").alias("h")), "j"))
-        data = checkpoint(graded.select(*kept, "score", gradient.alias("g"), "h", memory.alias("memory")))
+        data = graded.select(*kept, "score", gradient.alias("g"), "h", memory.alias("memory")).cache()
         share = sampled_share(query_share, len(trees), phase_end)
         drawn = F.pmod(F.xxhash64(F.lit(seed), F.lit(len(trees)), "qid"), F.lit(1 << 20)) < int(share * (1 << 20))
         tree = fit_tree(data if share >= 1 else data.where(drawn), thresholds, phase.growth,
                         allowed=allowed_features(len(thresholds), feature_share, seed, len(trees)))
         tree.weight = phase.rate
         trees.append(tree)
-        scored = data.select(*kept, (F.col("score") + phase.rate * tree_output(tree)).alias("score"), "memory")
+        before = _replace_cached(before, data)
+        scored = data.select(*kept, (F.col("score") + phase.rate * tree_output(tree, packed=shape[1])).alias("score"), "memory")
+        if len(trees) % checkpoint_every == 0 and len(trees) < total:
+            scored = checkpoint(scored)
         if checked is not None and len(trees) % eval_every == 0:
             checked = checkpoint(checked.withColumn("score", F.col("score") + ensemble_output(trees[checked_trees:])))
             checked_trees = len(trees)
@@ -155,6 +160,7 @@ def fit_lambdamart(spark: SparkSession, train: DataFrame, thresholds: list[list[
             save_training(scored, trees, history, out_dir)
     if out_dir:
         save_training(scored, trees, history, out_dir)
+    _replace_cached(before, None)
     if history:
         trees = trees[:min(history, key=lambda entry: (entry[1], entry[0]))[0]]
     if out_dir:
@@ -184,10 +190,11 @@ def fit_mart(train: DataFrame, thresholds: list[list[float]], loss: str = "squar
         positive = train.agg(F.avg((F.col("y") > 0).cast("double"))).first()[0]
         start = 0.5 * math.log(positive / (1 - positive)) if 0 < positive < 1 else 0.0
         gradient = 2 * F.col("y") / (1 + F.exp(2 * F.col("y") * F.col("score")))
-    trees = [Tree(leaves={0: start})]
-    scored = checkpoint(train.select("j", "y", "bins", F.lit(start).alias("score"), F.lit(0.0).alias("memory")))
+    trees, shape = [Tree(leaves={0: start})], histogram_shape(thresholds)
+    scored = checkpoint(packed_bins(train, shape).select("j", "y", "bins", F.lit(start).alias("score"), F.lit(0.0).alias("memory")))
     before = None
-    for number in range(sum(phase.trees for phase in phases)):
+    total = sum(phase.trees for phase in phases)
+    for number in range(total):
         phase, _ = phase_of(phases, number)
         step, memory = apply_step_rule(gradient, F.col("memory"), rule, rho)
         data = scored.select("j", "y", "bins", "score", step.alias("g"), F.lit(0.0).alias("h"), memory.alias("memory")).cache()
@@ -195,8 +202,8 @@ def fit_mart(train: DataFrame, thresholds: list[list[float]], loss: str = "squar
         tree.weight = phase.rate
         trees.append(tree)
         before = _replace_cached(before, data)
-        scored = data.select("j", "y", "bins", (F.col("score") + phase.rate * tree_output(tree)).alias("score"), "memory")
-        if (number + 1) % checkpoint_every == 0:
+        scored = data.select("j", "y", "bins", (F.col("score") + phase.rate * tree_output(tree, packed=shape[1])).alias("score"), "memory")
+        if (number + 1) % checkpoint_every == 0 and number + 1 < total:
             scored = checkpoint(scored)
     _replace_cached(before, None)
     return trees

@@ -5,6 +5,8 @@ weight ``h``.  Open leaves wait in a queue, the most varied first.  To split som
 enough: one grouped aggregate counts the smaller child of each split, and the larger one's histogram is the parent's minus
 that.  Each partition adds up its own rows first.  Histograms are the only thing collected; their size
 depends on leaves, features and bins, not on rows.
+
+Trainers pass over the same rows many times, so they pack each row's bins into bytes first (see ``packed_bins``).
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 LEAF_EPS = 1.4e-45
 LEAF_CLAMP = 100.0
@@ -85,18 +88,55 @@ def trees_from_frame(nodes: DataFrame) -> list[Tree]:
     return trees_from_rows(nodes.collect())
 
 
-def _case(splits: dict, at_leaf, bins: str | None, values: str | None = None, node: int = 0) -> Column:
-    """A nested CASE expression that follows ``splits`` and gives ``at_leaf`` of the node reached."""
+def _bin_bytes(n_bins: int) -> int:
+    """How many bytes a packed bin takes; their largest number stands for a missing bin."""
+    return next(size for size in (1, 2, 4) if n_bins < 256 ** size)
+
+
+def packed_bins(rows: DataFrame, shape: tuple[int, int], bins: str = "bins") -> DataFrame:
+    """Rows with the array ``bins`` packed into bytes of one length, for ``shape`` features and bins.
+
+    Packed bins compare like numbers, and a missing one is above all others.  Packed rows stay as they are.
+    """
+    if rows.schema[bins].dataType == BinaryType():
+        return rows
+    size = _bin_bytes(shape[1])
+    missing = 256 ** size - 1
+
+    @F.arrow_udf("binary")
+    def packed(column: pa.Array) -> pa.Array:
+        lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(lengths)), lengths)
+        feature = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        table, used = np.full((len(lengths), shape[0]), missing, f">u{size}"), feature < shape[0]
+        table[row[used], feature[used]] = column.flatten().cast(pa.int64()).fill_null(missing).to_numpy()[used]
+        ends = np.arange(len(lengths) + 1, dtype=np.int32) * np.int32(shape[0] * size)
+        return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(table.tobytes())])
+
+    return rows.withColumn(bins, packed(bins))
+
+
+def _case(splits: dict, at_leaf, bins: str | None, values: str | None = None, node: int = 0, size: int = 0) -> Column:
+    """A nested CASE expression that follows ``splits`` and gives ``at_leaf`` of the node reached.
+
+    Packed bins have a ``size`` in bytes.
+    """
     if node not in splits:
         return F.lit(at_leaf(node))
     f, b, t, _ = splits[node]
-    test = (F.get(F.col(bins), f) <= b) if values is None else (F.get(F.col(values), f) <= t)
-    return F.when(test, _case(splits, at_leaf, bins, values, 2 * node + 1)).otherwise(_case(splits, at_leaf, bins, values, 2 * node + 2))
+    if values is not None:
+        test = F.get(F.col(values), f) <= t
+    elif size:
+        test = F.substring(bins, f * size + 1, size) <= F.lit(b.to_bytes(size, "big"))
+    else:
+        test = F.get(F.col(bins), f) <= b
+    left, right = (_case(splits, at_leaf, bins, values, 2 * node + side, size) for side in (1, 2))
+    return F.when(test, left).otherwise(right)
 
 
-def tree_output(tree: Tree, bins: str | None = "bins", values: str | None = None) -> Column:
-    """One tree's output for each row as an expression (on bins, or on raw values)."""
-    return _case(tree.splits, lambda node: float(tree.leaves[node]), bins, values)
+def tree_output(tree: Tree, bins: str | None = "bins", values: str | None = None, packed: int = 0) -> Column:
+    """One tree's output for each row as an expression (on bins, on raw values, or on bins ``packed`` for that many)."""
+    return _case(tree.splits, lambda node: float(tree.leaves[node]), bins, values, size=_bin_bytes(packed) if packed else 0)
 
 
 class FlatTrees:
@@ -185,31 +225,32 @@ class Split(NamedTuple):
 
 
 def _partial_histograms(nodes: Sequence[int], shape: tuple[int, int]):
-    """Adds up a partition's rows (node, bins, g, h) into one row per node, feature and bin that occur."""
+    """Adds up a partition's rows (node, packed bins, g, h) into one row per node, feature and bin that occur."""
     ordered = np.sort(np.array(nodes, np.int64))
+    features, n_bins = shape
+    kind, cells = f">u{_bin_bytes(n_bins)}", len(ordered) * (n_bins + 1)  # missing bins are counted last, and dropped
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((4, len(ordered) * shape[0] * shape[1]))
+        sums = np.zeros((4, features, cells))
         for batch in batches:
             node, bins, g, h = batch.columns
-            lengths = bins.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            row = np.repeat(np.arange(len(lengths)), lengths)
-            feature = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            place = np.searchsorted(ordered, node.to_numpy())[row]
-            cell = (place * shape[0] + feature) * shape[1] + bins.flatten().to_numpy()
+            table = np.frombuffer(b"".join(bins.to_numpy(zero_copy_only=False)), kind).reshape(len(bins), features)
+            place = np.searchsorted(ordered, node.to_numpy()) * (n_bins + 1)
             g, h = (column.fill_null(0.0).to_numpy(zero_copy_only=False) for column in (g, h))
-            for total, weights in zip(sums, (None, g[row], (g * g)[row], h[row])):
-                total += np.bincount(cell, weights, len(total))
-        found = np.flatnonzero(sums[0])
-        place, feature, at = np.unravel_index(found, (len(ordered), *shape))
+            for feature, cell in enumerate(np.minimum(table.T, n_bins) + place):
+                for total, weights in zip(sums, (None, g, g * g, h)):
+                    total[feature] += np.bincount(cell, weights, cells)
+        sums = sums.reshape(4, features, len(ordered), n_bins + 1)[..., :n_bins]
+        feature, place, at = found = np.nonzero(sums[0])
         yield pa.RecordBatch.from_arrays([pa.array(ordered[place]), pa.array(feature.astype(np.int32)), pa.array(at.astype(np.int32)),
-                                          *map(pa.array, sums[:, found])], names=["node", "f", "b", "n", "g", "s", "h"])
+                                          *(pa.array(total[found]) for total in sums)], names=["node", "f", "b", "n", "g", "s", "h"])
     return add
 
 
 def node_histograms(rows: DataFrame, splits: dict, nodes: Sequence[int], shape: tuple[int, int], bins: str = "bins") -> dict[int, np.ndarray]:
     """``Totals`` per feature and bin for the rows that ``splits`` lead to each of ``nodes``."""
-    at_node = rows.select(_case(splits, int, bins).cast("long").alias("node"), bins, "g", "h").where(F.col("node").isin(*nodes))
+    at = _case(splits, int, bins, size=_bin_bytes(shape[1])).cast("long")
+    at_node = packed_bins(rows, shape, bins).select(at.alias("node"), bins, "g", "h").where(F.col("node").isin(*nodes))
     parts = at_node.mapInArrow(_partial_histograms(nodes, shape), "node long, f int, b int, n double, g double, s double, h double")
     found = parts.groupBy("node", "f", "b").agg(*[F.sum(c).alias(c) for c in ("n", "g", "s", "h")])
     out = {node: np.zeros((*shape, 4)) for node in nodes}
@@ -267,13 +308,18 @@ def prune(tree: Tree, values: dict[int, float], leaves: int) -> None:
         tree.leaves[weakest] = values[weakest]
 
 
+def histogram_shape(thresholds: list[list[float]]) -> tuple[int, int]:
+    """The number of features and the largest number of bins that one has."""
+    return len(thresholds), max((len(t) for t in thresholds), default=0) + 1
+
+
 def fit_tree(rows: DataFrame, thresholds: list[list[float]], growth: Growth = Growth(), leaf: str = "newton",
              bins: str = "bins", allowed: np.ndarray | None = None) -> Tree:
     """Grow one tree on gradient ``g`` and weight ``h``; ``allowed`` marks the features that it may use.
 
     Every pass over ``rows`` is one grouped aggregate, so they should be cached or stored.
     """
-    shape = len(thresholds), max((len(t) for t in thresholds), default=0) + 1
+    shape = histogram_shape(thresholds)
     tree, uses = Tree(), np.zeros(shape[0])
     histograms = node_histograms(rows, {}, [0], shape, bins)
     totals = {0: Totals(*histograms[0][0].sum(axis=0).tolist())}

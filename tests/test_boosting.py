@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankloom.operators import boosted_training as training
-from rankloom.operators.boosting import Growth, Tree, ensemble_output, fit_tree, node_histograms, staged_outputs, tree_output
+from rankloom.operators.boosting import Growth, Tree, ensemble_output, fit_tree, node_histograms, packed_bins, staged_outputs, tree_output
 
 THRESHOLDS = [[float(b) for b in range(7)] for _ in range(4)]
 
@@ -190,3 +190,14 @@ def test_long_lists_train_the_same_trees(spark):
     for a, b in zip(plain, spread, strict=True):
         assert {n: s[:2] for n, s in a.splits.items()} == {n: s[:2] for n, s in b.splits.items()}
         assert a.leaves == pytest.approx(b.leaves)
+
+
+@pytest.mark.parametrize("n_bins", [8, 300])
+def test_packed_bins_lead_to_the_same_leaves(spark, n_bins):
+    tree = Tree({0: (1, n_bins // 2, 0.0, 0.0), 2: (0, 2, 0.0, 0.0)}, {1: 1.0, 5: 2.0, 6: 3.0})
+    rows = [([a, b],) for a in (0, 2, 3) for b in (0, n_bins // 2, n_bins // 2 + 1, n_bins - 1)] + [([1],), ([7, None],), (None,)]
+    frame = spark.createDataFrame(rows, "bins array<int>").select(tree_output(tree).alias("expected"), "bins")
+    packed = packed_bins(frame, (2, n_bins))
+    got = packed.select("expected", tree_output(tree, packed=n_bins).alias("got"), F.octet_length("bins").alias("size")).collect()
+    assert [r.got for r in got] == [r.expected for r in got]
+    assert {r.size for r in got} == {2 if n_bins < 256 else 4}

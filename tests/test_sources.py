@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rankloom.session import training_rows
-from rankloom.sources.ranking_text import ranking_samples
+from rankloom.sources.ranking_text import line_heads, parse_pairs, plain_features, ranking_samples
 from rankloom.sources.training_files import read_idx, read_sample_major
 
 
@@ -70,3 +70,12 @@ def test_training_rows_lie_in_no_more_partitions_than_cores(spark):
         assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and rows.count() == 50_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_plain_ranking_lines_are_parsed_in_batches_like_others(spark):
+    texts = ["1 qid:3 rank:2 1:0.5 3:7 1:9", "2  qid:4   2:-0.25 # d", "1 qid:3 rank:x 2:1", "1 qid:3 1:a 2:1e1 2:5", "0 qid:1"]
+    heads = line_heads(spark.createDataFrame([(text,) for text in texts], "line string").coalesce(1))
+    assert [r[0] for r in heads.select(plain_features("body")).collect()] == [[0.5, 0.0, 7.0], [0.0, -0.25], [0.0, 1.0], None, None]
+    got = parse_pairs(heads).select("label", "qid", "rank", "features", "bad_pairs", "doc_ref").collect()
+    assert [tuple(r) for r in got] == [(1, 3, 2, [0.5, 0.0, 7.0], 0, None), (2, 4, None, [0.0, -0.25], 0, "d"), (1, 3, None, [0.0, 1.0], 1, None),
+                                       (1, 3, None, [0.0, 10.0], 1, None), (0, 1, None, [], 0, None)]
