@@ -119,17 +119,15 @@ def secondary_gradients(spark: SparkSession, data_dir: str, share: float = 0.3,
 
 def ranking_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The graded training set as ranking-library text lines (with and without rank)."""
-    rows = ltr_training_rows(spark, data_dir)
-    lines = rows.select(
-        "qid", "doc_id", "pos",
-        format_ranking_line("grade", "qid", R.FEATURES).alias("line"),
-        format_ranking_line("grade", "qid", R.FEATURES, rank=F.col("pos") + 1).alias("line_with_rank"),
-    )
+    # The rows are derived once, and ordered as numbers: their text is several times longer.
+    rows = stored(ltr_training_rows(spark, data_dir).select("qid", "doc_id", "pos", "grade", *R.FEATURES), "ranking_text_rows")
+    line = format_ranking_line("grade", "qid", R.FEATURES)
+    with_rank = format_ranking_line("grade", "qid", R.FEATURES, rank=F.col("pos") + 1)
     target = out_dir or run_dir(spark, "ranking_text_export")
-    ordered = lines.repartitionByRange("qid", "pos").sortWithinPartitions("qid", "pos")
-    ordered.select("line").write.mode("overwrite").text(f"{target}/ranklib")
-    ordered.select("line_with_rank").write.mode("overwrite").text(f"{target}/ranklib_with_rank")
-    return lines.select("qid", "doc_id", "line", "line_with_rank")
+    ordered = rows.repartitionByRange("qid", "pos").sortWithinPartitions("qid", "pos")
+    ordered.select(line.alias("line")).write.mode("overwrite").text(f"{target}/ranklib")
+    ordered.select(with_rank.alias("line")).write.mode("overwrite").text(f"{target}/ranklib_with_rank")
+    return rows.select("qid", "doc_id", line.alias("line"), with_rank.alias("line_with_rank"))
 
 
 # ------------------------------------------------------------------ result SQL (DuckDB), compared with the jobs by the tests

@@ -110,3 +110,16 @@ def test_lambdas_of_rows_that_stand_together_need_no_shuffle(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     assert "Exchange" not in graded._jdf.queryExecution().executedPlan().toString()
     assert {r.j: (round(r.g, 9), round(r.h, 9)) for r in found} == want and all(r.bins == [r.j % 3] for r in found)
+
+
+def test_text_export_derives_its_rows_once(spark, tmp_path):
+    rows = [(q, "key", rank, 10 * q + rank, "title", float(rank % 2), 0.5, None, 1.5, 0.0, 1.0, 2.0, "20200101") for q in (2, 1) for rank in (1, 2, 3)]
+    schema = ("keyid long, srcsearchkey string, rank int, mediaid long, title string, score double, lengthweight double, logplaytimes double, "
+              "logsearchtimes double, new double, fee double, categoryweight double, log_date string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/search_samples.parquet")
+    lines = J.ranking_text_export(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    got = {(r.qid, r.doc_id): r.line_with_rank for r in lines.collect()}
+    files = sorted((tmp_path / "out" / "ranklib_with_rank").glob("part-*"))
+    assert [line for file in files for line in file.read_text().splitlines()] == [got[key] for key in sorted(got)]
+    assert len(got) == 6 and got[1, 12].split(" ", 1)[1] == "qid:1 rank:2 1:0.5 2:0 3:1.5 4:0.0 5:1.0 6:2.0"
