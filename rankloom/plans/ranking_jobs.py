ranking_side_by_side: take all three lists from one shuffle

Symptom: The three lists of a query were derived separately, so the reduced click samples were read three times and shuffled by keyid three times.
Evidence: On 2,255,011 click samples the query wrote 282 MB of shuffle data and read 640 MB; the plan had 6 exchanges and 11 sorts.
Fix: Each row now gets its position in all three lists in one pass and gives its title to them without moving again. The pass keeps the session's number of shuffle partitions, because merged ones would need more memory a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 423 s, shuffle 2.90 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.25 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 2405 -> 1230 s, shuffle 17.78 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 1.53 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 738 -> 453 MB; with hot keys, at 1 GB of input CPU 525 -> 379 s, shuffle 2.26 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.25 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -40,19 +40,16 @@ def query_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shown, click and play-count orders of each query side by side by position."""
     from pyspark.sql import Window
-    rows = R.position_groups(R.reduce_click_samples(read_table(spark, data_dir, "search_samples")))
+    samples = R.reduce_click_samples(read_table(spark, data_dir, "search_samples"))
+    # A task sorts its rows three times and merges the lists, so small partitions aren't joined into larger ones to save tasks.
+    rows = R.position_groups(samples.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "keyid"))
     w_click = Window.partitionBy("keyid").orderBy(F.col("clicks").desc(), "pos")
     w_play = Window.partitionBy("keyid").orderBy(F.col("logplaytimes").desc(), "pos")
-    lists = rows.select(
-        "keyid", "pos", "mediaid",
-        (F.row_number().over(w_click) - 1).alias("_cpos"),
-        (F.row_number().over(w_play) - 1).alias("_ppos"),
-    )
-    # Three (keyid, position) -> id projections of one keyid-partitioned input, merged by an aggregate.
-    long = (lists.select("keyid", F.col("pos").alias("position"), F.lit(0).alias("k"), "mediaid")
-            .unionByName(lists.select("keyid", F.col("_cpos").alias("position"), F.lit(1).alias("k"), "mediaid"))
-            .unionByName(lists.select("keyid", F.col("_ppos").alias("position"), F.lit(2).alias("k"), "mediaid")))
-    out = long.groupBy("keyid", "position").agg(
+    lists = rows.select("keyid", "mediaid", "pos", (F.row_number().over(w_click) - 1).alias("_cpos"),
+                        (F.row_number().over(w_play) - 1).alias("_ppos"))
+    # A row gives its title to a position of each list.  Exploding leaves it in its keyid's partition, so nothing moves again.
+    places = lists.select("keyid", "mediaid", F.posexplode(F.array("pos", "_cpos", "_ppos")).alias("k", "position"))
+    out = places.groupBy("keyid", "position").agg(
         *[F.max(F.when(F.col("k") == i, F.col("mediaid"))).alias(n)
           for i, n in enumerate(["shown_id", "click_id", "play_id"])])
     return out.select("keyid", F.col("position").cast("int"), "shown_id", "click_id", "play_id")

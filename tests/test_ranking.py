@@ -35,6 +35,18 @@ def test_side_by_side(spark, sf):
     assert_matches_sql(J.ranking_side_by_side(spark, sf), J.RANKING_SIDE_BY_SIDE_SQL, sf)
 
 
+def test_side_by_side_lists_share_their_shuffles(spark, tmp_path):
+    rows = [(1, 1, 10, None, 2.0), (1, 2, 11, 3.0, None), (1, 3, 12, 1.0, 9.0), (1, 3, 12, 1.0, 9.0), (1, 5, 12, 0.5, 99.0),
+            (1, 4, None, 3.0, 1.0), (None, 1, 20, 0.0, 1.0), (None, 2, 21, 0.0, 5.0)]
+    samples = spark.createDataFrame(rows, "keyid long, rank int, mediaid long, score double, logplaytimes double")
+    others = {c: F.lit(1.0) for c in R.FEATURES if c != "logplaytimes"} | {c: F.lit("x") for c in ("srcsearchkey", "title", "log_date")}
+    samples.withColumns(others).write.parquet(f"{tmp_path}/search_samples.parquet")
+    found = J.ranking_side_by_side(spark, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert {tuple(row) for row in found.collect()} == {
+        (1, 0, 10, 11, 12), (1, 1, 11, None, 10), (1, 2, 12, 12, None), (1, 3, None, 10, 11), (None, 0, 20, 20, 21), (None, 1, 21, 21, 20)}
+
+
 def test_graded_ndcg(spark, sf):
     assert_matches_sql(J.graded_ndcg_error(spark, sf), J.GRADED_NDCG_ERROR_SQL, sf)
 
