ranking_side_by_side: shuffle only the columns that its lists need

Symptom: Reducing the click samples shuffled their texts, dates and all features, though the three lists only use rank, clicks and play counts.
Evidence: On 2,255,011 click samples, 179 of the query's 225 shuffled MB came from that step; Spark can't prune the struct that picks the best row.
Fix: A caller of reduce_click_samples can name the last column that it needs. Later columns only decide between rows that are equal up to there, so the result is the same without them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 423 s, shuffle 2.90 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.25 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 2405 -> 1230 s, shuffle 17.78 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 1.53 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 738 -> 453 MB; with hot keys, at 1 GB of input CPU 525 -> 379 s, shuffle 2.26 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.25 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -24,26 +24,28 @@ _PAIRS = 1 << 21  # pairs of rows that are compared at once
 FEATURES = ["lengthweight", "logplaytimes", "logsearchtimes", "new", "fee", "categoryweight"]
 
 
-def reduce_click_samples(samples: DataFrame) -> DataFrame:
+def reduce_click_samples(samples: DataFrame, last: str = "log_date") -> DataFrame:
     """One row per (keyid, mediaid): exact repeats count once; among differing rows
-    the largest score (null as 0) wins, then the smallest rank.
+    the largest score (null as 0) wins, then the smallest rank, then the largest
+    features and texts.
 
     ``max`` over a struct is a declarative aggregate, so Spark combines it
-    map-side before the shuffle on (keyid, mediaid).
+    map-side before the shuffle on (keyid, mediaid).  Spark can't prune the struct:
+    a caller that needs no column after ``last`` names it, and the later ones, which
+    only decide between rows equal up to there, are neither read nor shuffled.
     """
+    ties = [*FEATURES, "srcsearchkey", "title", "log_date"]
+    ties = ties[:ties.index(last) + 1]
     clicks = F.coalesce(F.col("score"), F.lit(0.0))
     order = F.struct(
         clicks.alias("clicks"), (-F.col("rank")).alias("neg_rank"),
-        *[F.col(c) for c in FEATURES],
-        F.col("srcsearchkey"), F.col("title"), F.col("log_date"), F.col("rank"),
+        *[F.col(c) for c in ties], F.col("rank"),
     )
     best = samples.groupBy("keyid", "mediaid").agg(F.max(order).alias("b"))
     return best.select(
         "keyid", "mediaid",
         F.col("b.rank").alias("rank"), F.col("b.clicks").alias("clicks"),
-        F.col("b.srcsearchkey").alias("srcsearchkey"), F.col("b.title").alias("title"),
-        F.col("b.log_date").alias("log_date"),
-        *[F.col(f"b.{c}").alias(c) for c in FEATURES],
+        *[F.col(f"b.{c}").alias(c) for c in ties],
     )
 
 

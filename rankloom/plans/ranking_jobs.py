@@ -40,7 +40,7 @@ def query_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shown, click and play-count orders of each query side by side by position."""
     from pyspark.sql import Window
-    samples = R.reduce_click_samples(read_table(spark, data_dir, "search_samples"))
+    samples = R.reduce_click_samples(read_table(spark, data_dir, "search_samples"), last="logplaytimes")
     # A task sorts its rows three times and merges the lists, so small partitions aren't joined into larger ones to save tasks.
     rows = R.position_groups(samples.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "keyid"))
     w_click = Window.partitionBy("keyid").orderBy(F.col("clicks").desc(), "pos")

@@ -47,6 +47,18 @@ def test_side_by_side_lists_share_their_shuffles(spark, tmp_path):
         (1, 0, 10, 11, 12), (1, 1, 11, None, 10), (1, 2, 12, 12, None), (1, 3, None, 10, 11), (None, 0, 20, 20, 21), (None, 1, 21, 21, 20)}
 
 
+def test_reduced_samples_are_the_same_with_fewer_columns(spark):
+    rows = [(k, "key", rank, 7, title, score, 0.5, plays, new, None, 1.0, 2.0, day) for k in (1, None) for rank in (2, 1)
+            for score, plays, new, title, day in [(None, 3.0, 1.0, "a", "20200101"), (0.0, 3.0, 2.0, None, "20200102"), (0.0, None, 9.0, "b", None)]]
+    schema = ("keyid long, srcsearchkey string, rank int, mediaid long, title string, score double, lengthweight double, logplaytimes double, "
+              "logsearchtimes double, new double, fee double, categoryweight double, log_date string")
+    samples = spark.createDataFrame(rows, schema)
+    few = R.reduce_click_samples(samples, last="logplaytimes")
+    assert few.columns == ["keyid", "mediaid", "rank", "clicks", "lengthweight", "logplaytimes"]
+    assert {tuple(r) for r in few.collect()} == {tuple(r) for r in R.reduce_click_samples(samples).select(few.columns).collect()} == {
+        (k, 7, 1, 0.0, 0.5, 3.0) for k in (1, None)}
+
+
 def test_graded_ndcg(spark, sf):
     assert_matches_sql(J.graded_ndcg_error(spark, sf), J.GRADED_NDCG_ERROR_SQL, sf)
 
