@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rankloom.plans import search_jobs as J
+from rankloom.sources.impressions import HIT_COLUMNS, parse_hits
 
 from .oracle import assert_matches_sql
 
@@ -50,6 +51,19 @@ def test_candidate_dump_rejects(spark, tmp_path):
     assert sorted(r.line_no for r in bad.collect()) == [4, 5, 6]
 
 
+def test_logs_are_shuffled_as_parsed_values(spark):
+    # Responses made up for the test: a repeated log, null and missing values, an empty list, no list, broken text and none.
+    full = '{"query":"a\\u0062","result_ids":[{"objid":5000000000,"category_id":3,"objtype":1,"obj_child_type":2,"ltr_logs":{"objname_bm25":1.5}},null,{"objid":7,"ltr_logs":{}}]}'
+    logs = spark.createDataFrame([(1, 7, full), (1, 7, full), (None, None, '{"result_ids":[{"category_id":4}]}'), (3, 1, '{"result_ids":[]}'),
+                                  (4, 1, '{"query":"x"}'), (5, 1, '{"result_ids":['), (6, 1, None)], "log_id long, clicked_objid long, response string")
+    hits, rejects = parse_hits(logs, keep=["clicked_objid"])
+    assert "first(response" not in hits._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in hits.select(*HIT_COLUMNS, "clicked_objid").collect()} == {
+        (1, 0, 5000000000, 3, 1, 2, 1.5, True, "ab", 7), (1, 1, None, None, None, None, 0.0, False, "ab", 7), (1, 2, 7, None, None, None, 0.0, False, "ab", 7),
+        (None, 0, None, 4, None, None, 0.0, False, None, None)}
+    assert hits.count() == 4 and sorted(tuple(row) for row in rejects.collect()) == [(5, 1, '{"result_ids":['), (6, 1, None)]
+
+
 def test_title_edit_distance(spark, sf):
     rows = J.title_edit_distance(spark, sf).where("distance is not null").limit(50).collect()
     for r in rows:
