@@ -124,11 +124,11 @@ def correlation_table(df: DataFrame, cols: list[str]) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
     clean = df.select(*[F.col(c).cast("double") for c in cols]).dropna()
-    spread = clean.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first()
-    both = VectorAssembler(inputCols=[*cols, *(f"rank_{c}" for c in cols)], outputCol="v").transform(with_ranks(clean, cols)).select("v")
-    both = both.persist()
+    ranked = with_ranks(clean, cols).persist()
+    spread = ranked.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first()
+    both = VectorAssembler(inputCols=[*cols, *(f"rank_{c}" for c in cols)], outputCol="v").transform(ranked).select("v")
     found = Correlation.corr(both, "v").first()[0].toArray() if spread[0] is not None else None
-    both.unpersist()
+    ranked.unpersist()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

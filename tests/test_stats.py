@@ -70,6 +70,24 @@ def test_feature_correlations_against_sql(spark, sf):
     assert_same(rows_of_spark(J.feature_correlations(spark, sf)), exp, tol=1e-6)
 
 
+def test_correlations_read_their_rows_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(1.0, 8.0, 5.0), (2.0, 6.0, 5.0), (2.0, 6.0, 5.0), (4.0, 1.0, 5.0), (None, 3.0, 5.0), (3.0, float("nan"), 5.0)]
+    data = spark.createDataFrame(rows, "a double, b double, same double")
+    found = {(r.col_a, r.col_b): r[2:] for r in ST.correlation_table(data.mapInPandas(counted, data.schema), ["a", "b", "same"]).collect()}
+    assert read.value == 2 * len(rows)
+    assert found["a", "same"] == found["same", "same"] == (None, None, 0.0)
+    assert found["a", "b"] == found["b", "a"] == pytest.approx((-0.998031, -1.0, -3.75), abs=1e-6)
+    for few in (data.limit(0), data.limit(1)):
+        assert {r[2:] for r in ST.correlation_table(few, ["a", "b"]).collect()} == {(None, None, None)}
+
+
 def test_split_is_repeatable_and_exact(spark, sf):
     a = J.train_test_split(spark, sf)
     rows = {r.req_id: r.side for r in a.collect()}
